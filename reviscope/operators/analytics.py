@@ -105,14 +105,14 @@ def magnitude_bucket(flat: DataFrame, metric_type: str = "revenue", window_days:
     rows = (_at_window(flat, window_days)
             .where((F.col("metric_type") == F.lit(metric_type)) & F.col("pct_change").isNotNull())
             .select("metric_id", F.col("pct_change").cast("double").alias("pct_change"), X))
-    bounds = rows.agg(F.min("pct_change").alias("_m"), F.max("pct_change").alias("_M"))
-    spread = F.abs(F.col("_m")) / 1000
-    lo = F.when(F.col("_m") < F.col("_M"), F.col("_m")).when(
-        F.col("_m") == 0, F.lit(-0.001)).otherwise(F.col("_m") - spread)
-    hi = F.when(F.col("_m") < F.col("_M"), F.col("_M")).when(
-        F.col("_m") == 0, F.lit(0.001)).otherwise(F.col("_M") + F.abs(F.col("_M")) / 1000)
-    bounds = bounds.select(lo.alias("_lo"), hi.alias("_hi"), (F.col("_m") < F.col("_M")).alias("_wide"),
-                           (F.col("_M") - F.col("_m")).alias("_range"))
+    bounds = rows.agg(F.min("pct_change").alias("_min"), F.max("pct_change").alias("_max"))
+    spread = F.abs(F.col("_min")) / 1000
+    lo = F.when(F.col("_min") < F.col("_max"), F.col("_min")).when(
+        F.col("_min") == 0, F.lit(-0.001)).otherwise(F.col("_min") - spread)
+    hi = F.when(F.col("_min") < F.col("_max"), F.col("_max")).when(
+        F.col("_min") == 0, F.lit(0.001)).otherwise(F.col("_max") + F.abs(F.col("_max")) / 1000)
+    bounds = bounds.select(lo.alias("_lo"), hi.alias("_hi"), (F.col("_min") < F.col("_max")).alias("_wide"),
+                           (F.col("_max") - F.col("_min")).alias("_range"))
     step = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     edges = F.transform(
         F.sequence(F.lit(0), F.lit(bins)),

@@ -146,6 +146,25 @@ def overflowing_pairs(returns: DataFrame) -> DataFrame:
             .select("company_id", "announcement_date").distinct())
 
 
+def window_rows(rows: DataFrame) -> DataFrame:
+    """Stored event-window columns from metric rows joined to their pair returns.
+
+    ``rows`` has ``id``, ``window_days``, ``revision_out`` or
+    ``revision_type`` and the unrounded ``stock_raw``, ``bench_raw`` and
+    ``abnormal_raw``.
+    """
+    revision = "revision_out" if "revision_out" in rows.columns else "revision_type"
+    return rows.select(
+        F.col("id").alias("metric_id"),
+        F.col("window_days").cast("int").alias("window_days"),
+        F.col("stock_raw").try_cast(RETURN_TYPE).alias("stock_return"),
+        F.col("bench_raw").try_cast(RETURN_TYPE).alias("benchmark_return"),
+        F.col("abnormal_raw").try_cast(RETURN_TYPE).alias("abnormal_return"),
+        F.lit(None).cast(RETURN_TYPE).alias("volatility"),
+        R.positive_revision(F.col(revision)).alias("is_positive_revision"),
+    )
+
+
 def metric_windows(metrics: DataFrame, events: DataFrame, returns: DataFrame,
                    horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Event-window rows for accepted, normalised metrics.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviscope import CALENDAR_CAP_DAYS, DEFAULT_BENCHMARK, HORIZONS
@@ -47,26 +47,33 @@ def event_study(metrics: DataFrame, events: DataFrame, prices: DataFrame,
     """Plan the whole study.  Nothing runs until an output is used.
 
     A metric is a candidate when its event exists.  It is rejected when a
-    value it would store overflows its declared type; the window check
-    depends only on the event's (company, date), so it is computed once per
-    pair and joined back.
+    value it would store overflows its declared type.  Every candidate is
+    expanded to its horizons and joined once to the pair returns; the
+    window check is then a maximum over the metric's own five rows, so the
+    return plan is used a single time for all outputs.
     """
     ev = M.event_keys(events)
     derived = M.derive_revisions(M.candidate_metrics(metrics, events))
     returns = W.pair_returns(distinct_by_id(events), prices, benchmarks, horizons, index_name,
                              cap_days)
-    bad_pairs = W.overflowing_pairs(returns).withColumn("_pair_overflow", F.lit(True))
-    checked = (derived.join(ev, "event_id", "left")
-               .join(bad_pairs, ["company_id", "announcement_date"], "left")
-               .withColumn("reject_reason",
-                           F.coalesce(F.col("metric_reject"),
-                                      F.when(F.col("_pair_overflow"), F.lit("window_overflow"))))
-               .drop("_pair_overflow", "company_id", "announcement_date"))
-    accepted = checked.where(F.col("reject_reason").isNull())
-    normalized = M.stored_metrics(accepted)
+    horizon_array = F.array(*[F.lit(int(w)) for w in horizons])
+    expanded = (derived.join(ev, "event_id", "left")
+                .withColumn("window_days", F.explode(horizon_array))
+                .join(returns, ["company_id", "announcement_date", "window_days"], "left"))
+    per_metric = Window.partitionBy("id")
+    checked_rows = expanded.withColumn(
+        "reject_reason",
+        F.coalesce(F.col("metric_reject"),
+                   F.when(F.max(F.coalesce(F.col("window_overflow"), F.lit(False)))
+                          .over(per_metric), F.lit("window_overflow"))))
+    first = F.col("window_days") == F.lit(int(horizons[0]))
+    checked = checked_rows.where(first).drop(
+        "window_days", "stock_raw", "bench_raw", "abnormal_raw", "window_overflow")
+    accepted_rows = checked_rows.where(F.col("reject_reason").isNull())
+    normalized = M.stored_metrics(accepted_rows.where(first))
     rejected = (checked.where(F.col("reject_reason").isNotNull())
                 .select(F.col("id").alias("metric_id"), "reject_reason"))
-    windows = W.metric_windows(normalized, ev, returns, horizons)
+    windows = W.window_rows(accepted_rows)
     return EventStudy(checked, normalized, windows, rejected, ev, returns)
 
 
@@ -102,21 +109,19 @@ def run_event_study(spark: SparkSession, data_dir: str, output_root: str,
     study = study_from_tables(tables, horizons=horizons, index_name=index_name,
                               cap_days=cap_days)
     run_dir = fresh_dir(spark, output_root, "run")
-    # The pair returns and the checked metrics feed all three outputs; keep
-    # them (memory, spilling to disk) instead of recomputing them per output.
-    # A lost block is rebuilt from its lineage.
-    returns = study.returns.persist(StorageLevel.MEMORY_AND_DISK)
+    # Metric rows expanded to their horizons feed all three outputs; keep
+    # them (memory, spilling to disk) instead of recomputing the return plan
+    # per output.  A lost block is rebuilt from its lineage.
+    rows = study.windows.persist(StorageLevel.MEMORY_AND_DISK)
     checked = study.checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(study.normalized, f"{run_dir}/normalized_metrics")
         write_table(study.rejected, f"{run_dir}/rejected_metrics")
-        saved = spark.read.parquet(f"{run_dir}/normalized_metrics")
-        windows = W.metric_windows(saved, study.events, returns, horizons)
-        write_table(windows.repartition("metric_id"), f"{run_dir}/event_windows",
+        write_table(rows.repartition("metric_id"), f"{run_dir}/event_windows",
                     sort_within=["metric_id", "window_days"])
     finally:
         checked.unpersist()
-        returns.unpersist()
+        rows.unpersist()
     summary = run_counts(tables.events, spark.read.parquet(f"{run_dir}/normalized_metrics"),
                          spark.read.parquet(f"{run_dir}/event_windows"),
                          spark.read.parquet(f"{run_dir}/rejected_metrics"))
