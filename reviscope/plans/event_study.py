@@ -60,12 +60,19 @@ def event_study(metrics: DataFrame, events: DataFrame, prices: DataFrame,
     expanded = (derived.join(ev, "event_id", "left")
                 .withColumn("window_days", F.explode(horizon_array))
                 .join(returns, ["company_id", "announcement_date", "window_days"], "left"))
-    per_metric = Window.partitionBy("id")
+    if metrics.isStreaming:
+        # Streams allow no window functions: join the (static) set of
+        # overflowing pairs instead.
+        bad = W.overflowing_pairs(returns).withColumn("_pair_bad", F.lit(True))
+        pair_bad = F.coalesce(F.col("_pair_bad"), F.lit(False))
+        expanded = expanded.join(bad, ["company_id", "announcement_date"], "left")
+    else:
+        pair_bad = F.max(F.coalesce(F.col("window_overflow"), F.lit(False))).over(
+            Window.partitionBy("id"))
     checked_rows = expanded.withColumn(
         "reject_reason",
-        F.coalesce(F.col("metric_reject"),
-                   F.when(F.max(F.coalesce(F.col("window_overflow"), F.lit(False)))
-                          .over(per_metric), F.lit("window_overflow"))))
+        F.coalesce(F.col("metric_reject"), F.when(pair_bad, F.lit("window_overflow")))
+    ).drop("_pair_bad")
     first = F.col("window_days") == F.lit(int(horizons[0]))
     checked = checked_rows.where(first).drop(
         "window_days", "stock_raw", "bench_raw", "abnormal_raw", "window_overflow")
