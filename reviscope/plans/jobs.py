@@ -227,9 +227,15 @@ def return_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.return_coverage(study.windows, metric_events)
 
 
-def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the flat table; raises when a check fails, else returns the report row."""
-    return Q.require_valid(Q.validation_report(stored_flat_dataset(spark, data_dir)))
+def validate_dataset(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """Check the flat table and return the report row.
+
+    With ``fail=True`` the job stops with :class:`ValidationError`, naming
+    the first failed check, when the report did not pass; pipelines that
+    must not go on with a bad table use that.
+    """
+    report = Q.validation_report(stored_flat_dataset(spark, data_dir))
+    return Q.require_valid(report) if fail else report
 
 
 # --- reports ------------------------------------------------------------------

@@ -243,3 +243,14 @@ def test_kpis_keep_null_types_in_denominator(spark):
 def test_kpis_on_empty_table(spark):
     got = A.kpis(flat_rows(spark, [])).first()
     assert got["pct_raised"] == 0.0 and got["total_events"] == 0
+
+
+def test_validation_names_the_failed_check(spark):
+    from reviscope.operators import quality as Q
+    rows = [(1, 1, "T", "S", day(2), "gross_margin", "raised", None, 1, D(1), None)]
+    report = Q.validation_report(flat_rows(spark, rows))
+    assert report.first()["passed"] is False
+    with pytest.raises(Q.ValidationError, match="metric types"):
+        Q.require_valid(report)
+    with pytest.raises(Q.ValidationError, match="empty"):
+        Q.require_valid(Q.validation_report(flat_rows(spark, [])))
