@@ -143,3 +143,23 @@ def test_approximate_quartiles_are_close_in_rank(spark, sf001):
         for p, q in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
             ranks = np.nonzero(values == q)[0] + 1
             assert any(abs(r - math.ceil(n * p)) <= math.ceil(0.01 * n) for r in ranks)
+
+
+def test_audit_constraints_primary_keys_and_orphans(spark, odd):
+    got = jobs.audit_constraints(spark, odd).toPandas()
+    for table in ("companies", "guidance_events", "guidance_metrics", "price_history"):
+        full = pd.read_parquet(f"{odd}/{table}.parquet")
+        counts = full.groupby("id").size()
+        expected = {int(k): int(v) for k, v in counts[counts > 1].items()}
+        rows = got[(got.table_name == table) & (got.rule == "primary_key")]
+        assert dict(zip(rows.row_id.astype(int), rows.n.astype(int))) == expected
+    events = raw(odd, "guidance_events")
+    company_ids = set(raw(odd, "companies")["id"])
+    orphans = set(events.loc[~events.company_id.isin(company_ids), "id"])
+    rows = got[(got.table_name == "guidance_events") & (got.rule == "foreign_key")]
+    assert set(rows.row_id) == orphans
+    metrics = raw(odd, "guidance_metrics")
+    bad = metrics.metric_type.notna() & ~metrics.metric_type.isin(["revenue", "eps", "operating_margin"])
+    rows = got[(got.table_name == "guidance_metrics") & (got.rule == "enum")
+               & (got.column_name == "metric_type")]
+    assert set(rows.row_id) == set(metrics.loc[bad, "id"])
