@@ -6,6 +6,7 @@ import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviscope.session import workspace_dir
 
@@ -32,3 +33,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def utf8(column: pa.Array) -> list[bytes]:
     """Texts of an Arrow string column as UTF-8 bytes; null gives an empty text."""
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
+
+
+def with_key(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells its rows apart, and that column's name.
+
+    The key is made of id and text, so rows with null or repeated ids have their own
+    keys; rows equal in both have one key and count as one document.
+    """
+    name = "row_key"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))), name
