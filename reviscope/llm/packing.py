@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,10 @@ from reviscope.llm.shared import read_table, utf8
 class WordEncoder(dict):
     """Token ids of white-space-separated words, kept for words seen before.
 
-    Right for tokenizers that drop white space and never join across it, where the
-    ids of a text are those of its words in turn.  It forgets all once it holds
-    ``limit`` words.
+    Right for tokenizers that lower-case, drop white space and never join letters
+    with what is beside them: a text's ids are then those of its words in turn, and
+    a word's those of its letters and of the marks after them.  It forgets all once
+    it holds ``limit`` words.
     """
 
     def __init__(self, tokenizer_json: str, limit: int = 1_500_000):
@@ -36,20 +38,37 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.limit = limit
 
+    def learn(self, words: set[bytes]) -> None:
+        """Take in new words; those that share their letters are encoded once."""
+        parts = {}
+        for word in words:
+            stem = word.rstrip(b".,")
+            if stem.isalpha() or stem.decode(errors="replace").isalpha():
+                parts[word] = stem.lower(), word[len(stem):]
+            else:
+                parts[word] = word, b""
+        new = list({part for pair in parts.values() for part in pair}.difference(self))
+        for i in range(0, len(new), 20_000):
+            coded = self.tokenizer.encode_batch_fast(
+                [w.decode(errors="replace") for w in new[i:i + 20_000]], add_special_tokens=False)
+            self.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new[i:], coded))
+        self.update((word, self[stem] + self[tail]) for word, (stem, tail) in parts.items())
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [t.split() for t in texts]
+        split = [text.split() for text in texts]
         if len(self) > self.limit:
             self.clear()
-        new = list(set().union(*split).difference(self)) if split else []
-        for i in range(0, len(new), 20_000):
-            words = new[i:i + 20_000]
-            coded = self.tokenizer.encode_batch_fast(
-                [w.decode(errors="replace") for w in words], add_special_tokens=False)
-            self.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(words, coded))
+        self.learn(set().union(*split).difference(self))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
+@lru_cache(1)
+def encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder that a Python worker keeps from task to task."""
+    return WordEncoder(tokenizer_json)
+
+
 class Packer:
     """Packs examples into sequences within limits on tokens, segments and loss tokens.
 
@@ -145,7 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     max_loss = max_loss_tokens or max_tokens
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        words = encoder(tokenizer.value)
         packer = Packer(max_tokens, max_segments, max_loss)
         held: dict[int, list] = {}  # document number: id, token bytes, prompt tokens, tokens not given out
         first = TaskContext.get().partitionId() << 33
@@ -175,8 +194,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
-                texts = encoder.encode(utf8(part.column(1)))
-                prompts = encoder.encode(utf8(part.column(2))) if prompt_col else [b""] * len(texts)
+                texts = words.encode(utf8(part.column(1)))
+                prompts = words.encode(utf8(part.column(2))) if prompt_col else [b""] * len(texts)
                 new = []
                 for key, prompt, text in zip(part.column(0).to_pylist(), prompts, texts):
                     ids = prompt + text + end
