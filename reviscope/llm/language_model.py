@@ -117,7 +117,7 @@ def count_arcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def score_texts(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str = "text",
-                block_words: int = 2_000_000) -> DataFrame:
+                block_words: int = 4_000_000) -> DataFrame:
     """Log10 probability of every text, learned from rows where ``held_col`` is false.
 
     Words are lower-cased (A-Z); the end of a text counts as a word, and a null text
@@ -162,7 +162,7 @@ def score_texts(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col
         counts = np.zeros(len(hashes))
         counts[code[state == ROOT]] = total[state == ROOT]
         single = (counts + 0.5) / (n_words + 0.5 * (n_types + 1))
-        pair = (state != ROOT) & (word != 0)
+        pair = state != ROOT
         arcs = state[pair].astype(np.int64) << 32 | code[pair]
         by_arc = np.argsort(arcs)
         arcs, extra = np.append(arcs[by_arc], -1), np.append(total[pair][by_arc] - 1.0, 0)
@@ -178,7 +178,8 @@ def score_texts(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col
              np.full(len(lengths), n_words), add(np.log10(single)[codes]), add(np.log10(chance))], arrow)],
             schema=arrow)
 
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(traverse, schema)
+    needed = known.filter("word != 0").select("block", "state", "word", F.col("total").cast("int").alias("total"))
+    return blocks.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(traverse, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
