@@ -43,8 +43,16 @@ def classify_revision(prior: Column, new: Column) -> Column:
 
 
 def percent_change(prior: Column, new: Column) -> Column:
-    """(new - prior) / |prior| x 100, exact; NULL when prior is 0 or a value is missing."""
-    return F.try_divide((new - prior) * F.lit(Decimal(100)), F.abs(prior))
+    """(new - prior) / |prior| x 100, rounded once, half away from zero, to 4 places.
+
+    NULL when prior is 0 or a value is missing.  The quotient is taken in whole
+    ten-thousandths, so no digit is lost before it is rounded.
+    """
+    size = F.abs(prior)
+    doubled = F.abs(new - prior) * F.lit(Decimal(2_000_000)) + size
+    whole = (doubled - doubled % (size * 2)) / (size * 2)
+    return F.when(size != 0, F.signum(new - prior).cast("int") * whole * F.lit(Decimal("0.0001"))
+                  ).cast("decimal(38,4)")
 
 
 def positive_revision(revision_type: Column) -> Column:

@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from reviscope.functions import tiers
 from reviscope.operators.dataset import distinct_metrics
-from reviscope.operators.quantiles import exact_percentiles
+from reviscope.operators.quantiles import exact_percentiles, value_counts
+from reviscope.operators.windows import expand_returns
 from reviscope.sources.schemas import REVISION_TYPES
 
 X = "abnormal_return"
 
 
-def _mean(col: str = X) -> Column:
-    return F.avg(F.col(col)).cast("double")
+def _mean(value: Column | None = None) -> Column:
+    """Mean of a decimal column as a double: the exact sum over the count, NULL without values."""
+    value = F.col(X) if value is None else value
+    return F.try_divide(F.sum(value).cast("double"), F.count(value))
 
 
 def _at_window(flat: DataFrame, window_days: int) -> DataFrame:
@@ -201,11 +204,11 @@ def box_statistics(rows: DataFrame, keys: Sequence[str] = ("window_days",)) -> D
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
     # One row per group: adaptive execution broadcasts it when it is small.
     x = F.col(X).cast("double")
-    whiskers = (rows.where(F.col(X).isNotNull()).join(fences.select(*keys, "_lo", "_hi"), keys)
+    whiskers = (value_counts(rows, keys, X).join(fences.select(*keys, "_lo", "_hi"), keys)
                 .groupBy(*keys).agg(
                     F.min(F.when(x >= F.col("_lo"), x)).alias("lower_whisker"),
                     F.max(F.when(x <= F.col("_hi"), x)).alias("upper_whisker"),
-                    F.count(F.when((x < F.col("_lo")) | (x > F.col("_hi")), 1)).alias("outliers")))
+                    F.sum(F.when((x < F.col("_lo")) | (x > F.col("_hi")), F.col("_m"))).alias("outliers")))
     return (counts.join(fences.select(*keys, "q1", "median", "q3"), keys, "left")
             .join(whiskers, keys, "left")
             .select(*keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker",
@@ -256,7 +259,7 @@ def sector_heatmap(flat: DataFrame, window_days: int = 1) -> DataFrame:
     for rt in REVISION_TYPES:
         is_rt = F.col("revision_type") == F.lit(rt)
         cells.append(F.when(F.count(F.when(is_rt, 1)) == 0, F.lit(0.0))
-                     .otherwise(F.avg(F.when(is_rt, F.col(X))).cast("double")).alias(rt))
+                     .otherwise(_mean(F.when(is_rt, F.col(X)))).alias(rt))
     return rows.groupBy("sector").agg(*cells).orderBy("sector")
 
 
@@ -278,7 +281,7 @@ def kpis(flat: DataFrame) -> DataFrame:
         F.countDistinct("event_id").alias("total_events"),
         F.countDistinct("ticker").alias("companies"),
         F.when(metrics == 0, F.lit(0.0)).otherwise(100.0 * raised / metrics).alias("pct_raised"),
-        F.avg(F.when(F.col("window_days") == 1, F.col(X))).cast("double")
+        _mean(F.when(F.col("window_days") == 1, F.col(X)))
         .alias("avg_day1_abnormal"))
 
 
@@ -290,7 +293,7 @@ def kpis_approx(flat: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("event_id", rsd).alias("total_events"),
         F.approx_count_distinct("ticker", rsd).alias("companies"),
         F.when(metrics == 0, F.lit(0.0)).otherwise(100.0 * raised / metrics).alias("pct_raised"),
-        F.avg(F.when(F.col("window_days") == 1, F.col(X))).cast("double")
+        _mean(F.when(F.col("window_days") == 1, F.col(X)))
         .alias("avg_day1_abnormal"))
 
 
@@ -311,3 +314,29 @@ def return_coverage(windows: DataFrame, metric_events: DataFrame) -> DataFrame:
         F.countDistinct(pair).alias("pairs"),
         F.countDistinct(F.when(F.col("stock_return").isNotNull(), pair)).alias("pairs_with_stock"))
         .orderBy("window_days"))
+
+
+def event_signal_reaction(checked: DataFrame) -> DataFrame:
+    """Mean abnormal return, its deviation and t-value per announcement signal and horizon.
+
+    ``checked`` are the metrics of a study with their returns.  An event counts once:
+    as raised or lowered if it has metrics of just one of these types, as mixed with
+    both, else as neither.
+    """
+    has = lambda kind: F.coalesce(F.max(F.col("revision_out") == kind), F.lit(False))
+    events = checked.where(F.col("reject_reason").isNull()).groupBy("event_id").agg(
+        has("raised").alias("up"), has("lowered").alias("down"),
+        F.first("returns").alias("returns")).withColumn("id", F.col("event_id"))
+    signal = (F.when(F.col("up") & F.col("down"), "mixed").when(F.col("up"), "raised")
+              .when(F.col("down"), "lowered").otherwise("neither"))
+    rows = expand_returns(events.withColumn("revision_out", signal)).select(
+        F.col("revision_out").alias("signal"), F.col("window_days").cast("int").alias("window_days"),
+        F.col("abnormal_raw").try_cast("decimal(10,6)").alias(X))
+    x = F.col(X).cast("double")
+    found = rows.groupBy("signal", "window_days").agg(
+        F.count(F.lit(1)).alias("events"), F.count(X).alias("n"), _mean().alias("avg_abnormal"),
+        F.when(F.count(X) > 1, F.stddev_samp(x)).alias("std"), (F.min(X) == F.max(X)).alias("same"),
+        F.try_divide(F.count(F.when(x > 0, 1)), F.count(X)).alias("share_positive"))
+    t = F.when((F.col("n") > 1) & ~F.col("same"), F.col("avg_abnormal") / (F.col("std") / F.sqrt("n")))
+    return found.select("signal", "window_days", "events", "n", "avg_abnormal", "std",
+                        t.alias("t_value"), "share_positive").orderBy("signal", "window_days")

@@ -57,7 +57,7 @@ def derive_revisions(metrics: DataFrame) -> DataFrame:
     df = df.withColumns({
         "revision_out": F.coalesce(F.col("revision_type"),
                                    R.classify_revision(F.col("prior_full"), F.col("new_full"))),
-        "pct_full": F.coalesce(F.col("pct_change").cast("decimal(38,10)"), derived_pct),
+        "pct_full": F.coalesce(F.col("pct_change").cast("decimal(38,4)"), derived_pct),
         "abs_full": F.coalesce(F.col("abs_change").cast("decimal(24,6)"), derived_abs),
     })
 

@@ -2,14 +2,13 @@
 
 A group here can be a sector or a horizon, which may hold a large share of
 all rows, so the values of one group are never collected into one task.
-Percentiles are found in two counting passes, both pre-aggregated on the
-map side:
+Equal values are counted together first, and percentiles are found from the
+counts in two passes:
 
-1. Count values per (group, whole-number bucket) and turn the counts into
+1. Add up the counts per (group, whole-number bucket) and turn the counts into
    running ranks.  A bucket count table has at most a few thousand rows per
    group.
-2. Keep only the buckets that hold a wanted rank, count each distinct value
-   inside them and pick the value at the rank.  A bucket of a decimal with
+2. Keep only the buckets that hold a wanted rank and pick the value at the rank.  A bucket of a decimal with
    scale ``s`` holds at most ``10**s`` distinct values, so this step is
    bounded too.
 
@@ -32,6 +31,15 @@ def _carry_last(df: DataFrame, keys: Sequence[str], pos: str, is_probe: str, car
     return df.withColumn(out, F.last(carried, ignorenulls=True).over(w)).where(F.col(is_probe) == 1)
 
 
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``_m``, how often each value occurs in each group; NULLs are left out.
+
+    Repeated values are summed up before the shuffle and values spread over its
+    partitions, so neither a large group nor a common value meets in one task.
+    """
+    return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_m"))
+
+
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                       probs: Sequence[float]) -> DataFrame:
     """Linearly interpolated percentiles per group, as doubles.
@@ -42,9 +50,9 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     keys, ``n`` and one column ``p<i>`` per probability (index ``i``); a group
     with no values is absent.
     """
-    vals = df.select(*keys, F.col(value).alias("_x")).where(F.col("_x").isNotNull())
+    vals = value_counts(df, keys, value).withColumnRenamed(value, "_x")
     vals = vals.withColumn("_b", F.floor("_x"))
-    buckets = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    buckets = vals.groupBy(*keys, "_b").agg(F.sum("_m").alias("_c"))
     w_all = Window.partitionBy(*keys)
     w_run = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
@@ -80,10 +88,10 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     # Distinct values inside the needed buckets, with their starting rank.
     needed = located.select(*keys, "_b", "_before").distinct()
     in_needed = vals.join(needed.select(*keys, "_b"), [*keys, "_b"], "left_semi")
-    value_counts = in_needed.groupBy(*keys, "_b", "_x").agg(F.count(F.lit(1)).alias("_c"))
+    counted = in_needed.withColumnRenamed("_m", "_c")
     w_val = Window.partitionBy(*keys, "_b").orderBy("_x").rowsBetween(
         Window.unboundedPreceding, -1)
-    value_rows = (value_counts.join(needed, [*keys, "_b"])
+    value_rows = (counted.join(needed, [*keys, "_b"])
                   .select(*keys, "_b",
                           (F.col("_before") + F.coalesce(F.sum("_c").over(w_val), F.lit(0)))
                           .alias("_pos"),

@@ -23,6 +23,14 @@ def series_range_scan(prices: DataFrame, company_id: int, start_date: dt.date,
     return distinct_by_id(rows).orderBy("trade_date", "id")
 
 
+def benchmark_range_scan(benchmarks: DataFrame, index_name: str, start_date: dt.date,
+                         end_date: dt.date) -> DataFrame:
+    """One index's rows between two dates inclusive, in trading order."""
+    rows = benchmarks.where((F.col("index_name") == F.lit(index_name))
+                            & F.col("trade_date").between(F.lit(start_date), F.lit(end_date)))
+    return distinct_by_id(rows).orderBy("trade_date", "id")
+
+
 def compound_index(benchmarks: DataFrame, base: float = 450.0) -> DataFrame:
     """Index level from daily fractional returns: base x running product of (1 + r).
 

@@ -140,20 +140,27 @@ def pair_returns(events: DataFrame, prices: DataFrame, benchmarks: DataFrame,
         .alias("window_overflow"))
 
 
-def overflowing_pairs(returns: DataFrame) -> DataFrame:
-    """(company, date) pairs whose returns overflow at any horizon."""
-    return (returns.where("window_overflow")
-            .select("company_id", "announcement_date").distinct())
+def returns_by_pair(returns: DataFrame) -> DataFrame:
+    """One row per (company, date): ``returns``, a row per horizon, and whether any overflows."""
+    return returns.groupBy("company_id", "announcement_date").agg(
+        F.collect_list(F.struct("window_days", "stock_raw", "bench_raw", "abnormal_raw")).alias("returns"),
+        F.max("window_overflow").alias("pair_overflow"))
+
+
+def expand_returns(metrics: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """One row per metric and horizon from metrics that carry their pair's ``returns``."""
+    days = F.explode(F.array(*[F.lit(int(w)) for w in horizons]))
+    found = F.get(F.filter("returns", lambda r: r["window_days"] == F.col("window_days")), F.lit(0))
+    return metrics.withColumn("window_days", days).withColumn("found", found).select(
+        "id", "revision_out", "window_days", "found.stock_raw", "found.bench_raw", "found.abnormal_raw")
 
 
 def window_rows(rows: DataFrame) -> DataFrame:
     """Stored event-window columns from metric rows joined to their pair returns.
 
-    ``rows`` has ``id``, ``window_days``, ``revision_out`` or
-    ``revision_type`` and the unrounded ``stock_raw``, ``bench_raw`` and
+    ``rows`` has ``id``, ``window_days``, ``revision_out`` and the unrounded ``stock_raw``, ``bench_raw`` and
     ``abnormal_raw``.
     """
-    revision = "revision_out" if "revision_out" in rows.columns else "revision_type"
     return rows.select(
         F.col("id").alias("metric_id"),
         F.col("window_days").cast("int").alias("window_days"),
@@ -161,30 +168,5 @@ def window_rows(rows: DataFrame) -> DataFrame:
         F.col("bench_raw").try_cast(RETURN_TYPE).alias("benchmark_return"),
         F.col("abnormal_raw").try_cast(RETURN_TYPE).alias("abnormal_return"),
         F.lit(None).cast(RETURN_TYPE).alias("volatility"),
-        R.positive_revision(F.col(revision)).alias("is_positive_revision"),
-    )
-
-
-def metric_windows(metrics: DataFrame, events: DataFrame, returns: DataFrame,
-                   horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Event-window rows for accepted, normalised metrics.
-
-    ``metrics`` has ``id``, ``event_id`` and ``revision_type``; ``events``
-    has one row per ``event_id`` with ``company_id`` and
-    ``announcement_date``.  Every metric gets one row per horizon, even when
-    all returns are NULL.
-    """
-    horizon_array = F.array(*[F.lit(int(w)) for w in horizons])
-    expanded = (metrics.select(F.col("id").alias("metric_id"), "event_id", "revision_type")
-                .join(events, "event_id", "left")
-                .withColumn("window_days", F.explode(horizon_array)))
-    joined = expanded.join(returns, ["company_id", "announcement_date", "window_days"], "left")
-    return joined.select(
-        "metric_id",
-        F.col("window_days").cast("int").alias("window_days"),
-        F.col("stock_raw").try_cast(RETURN_TYPE).alias("stock_return"),
-        F.col("bench_raw").try_cast(RETURN_TYPE).alias("benchmark_return"),
-        F.col("abnormal_raw").try_cast(RETURN_TYPE).alias("abnormal_return"),
-        F.lit(None).cast(RETURN_TYPE).alias("volatility"),
-        R.positive_revision(F.col("revision_type")).alias("is_positive_revision"),
+        R.positive_revision(F.col("revision_out")).alias("is_positive_revision"),
     )

@@ -10,16 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviscope import CALENDAR_CAP_DAYS, DEFAULT_BENCHMARK, HORIZONS
 from reviscope.operators import metrics as M
 from reviscope.operators import windows as W
 from reviscope.operators.dataset import full_dataset
-from reviscope.sources.tables import (EventTables, distinct_by_id, fresh_dir, latest_committed,
-                                      read_table, write_table)
+from reviscope.sources.tables import (EventTables, distinct_by_id, fresh_dir, write_table)
 
 
 @dataclass(frozen=True)
@@ -27,7 +25,7 @@ class EventStudy:
     """Lazy outputs of one event study over a set of tables."""
 
     checked: DataFrame
-    """Candidate metrics with unrounded derived values and ``reject_reason``."""
+    """Candidate metrics with unrounded derived values, their returns and ``reject_reason``."""
     normalized: DataFrame
     """Accepted metrics, normalised and rounded to their stored types."""
     windows: DataFrame
@@ -47,41 +45,29 @@ def event_study(metrics: DataFrame, events: DataFrame, prices: DataFrame,
     """Plan the whole study.  Nothing runs until an output is used.
 
     A metric is a candidate when its event exists.  It is rejected when a
-    value it would store overflows its declared type.  Every candidate is
-    expanded to its horizons and joined once to the pair returns; the
-    window check is then a maximum over the metric's own five rows, so the
-    return plan is used a single time for all outputs.
+    value it would store overflows its declared type.  Returns are measured
+    once per (company, date) and joined as one row with all horizons; only the
+    accepted metrics are expanded to their windows, after all joins.
     """
     ev = M.event_keys(events)
     derived = M.derive_revisions(M.candidate_metrics(metrics, events))
     returns = W.pair_returns(distinct_by_id(events), prices, benchmarks, horizons, index_name,
                              cap_days)
-    horizon_array = F.array(*[F.lit(int(w)) for w in horizons])
-    expanded = (derived.join(ev, "event_id", "left")
-                .withColumn("window_days", F.explode(horizon_array))
-                .join(returns, ["company_id", "announcement_date", "window_days"], "left"))
-    if metrics.isStreaming:
-        # Streams allow no window functions: join the (static) set of
-        # overflowing pairs instead.
-        bad = W.overflowing_pairs(returns).withColumn("_pair_bad", F.lit(True))
-        pair_bad = F.coalesce(F.col("_pair_bad"), F.lit(False))
-        expanded = expanded.join(bad, ["company_id", "announcement_date"], "left")
-    else:
-        pair_bad = F.max(F.coalesce(F.col("window_overflow"), F.lit(False))).over(
-            Window.partitionBy("id"))
-    checked_rows = expanded.withColumn(
-        "reject_reason",
-        F.coalesce(F.col("metric_reject"), F.when(pair_bad, F.lit("window_overflow")))
-    ).drop("_pair_bad")
-    first = F.col("window_days") == F.lit(int(horizons[0]))
-    checked = checked_rows.where(first).drop(
-        "window_days", "stock_raw", "bench_raw", "abnormal_raw", "window_overflow")
-    accepted_rows = checked_rows.where(F.col("reject_reason").isNull())
-    normalized = M.stored_metrics(accepted_rows.where(first))
+    checked = (derived.join(ev, "event_id", "left")
+               .join(W.returns_by_pair(returns), ["company_id", "announcement_date"], "left")
+               .withColumn("reject_reason", F.coalesce(
+                   F.col("metric_reject"), F.when(F.col("pair_overflow"), F.lit("window_overflow")))))
+    return outputs(checked, ev, returns, horizons)
+
+
+def outputs(checked: DataFrame, events: DataFrame, returns: DataFrame,
+            horizons: Sequence[int] = HORIZONS) -> EventStudy:
+    """All outputs of a study from its checked metrics."""
+    accepted = checked.where(F.col("reject_reason").isNull())
     rejected = (checked.where(F.col("reject_reason").isNotNull())
                 .select(F.col("id").alias("metric_id"), "reject_reason"))
-    windows = W.window_rows(accepted_rows)
-    return EventStudy(checked, normalized, windows, rejected, ev, returns)
+    return EventStudy(checked, M.stored_metrics(accepted),
+                      W.window_rows(W.expand_returns(accepted, horizons)), rejected, events, returns)
 
 
 def study_from_tables(tables: EventTables, **params) -> EventStudy:
@@ -108,27 +94,19 @@ def run_event_study(spark: SparkSession, data_dir: str, output_root: str,
                     cap_days: int = CALENDAR_CAP_DAYS) -> tuple[str, DataFrame]:
     """Run the study on the tables in ``data_dir`` and save it under ``output_root``.
 
-    Writes ``normalized_metrics``, ``event_windows`` (laid out by metric id
-    and horizon), ``rejected_metrics`` and finally ``run_summary`` into a
+    Writes ``checked_metrics``, then from it ``normalized_metrics``, ``event_windows``, ``rejected_metrics`` and finally ``run_summary`` into a
     new run folder.  Returns the folder and the summary as read back.
     """
     tables = EventTables.from_dir(spark, data_dir)
     study = study_from_tables(tables, horizons=horizons, index_name=index_name,
                               cap_days=cap_days)
     run_dir = fresh_dir(spark, output_root, "run")
-    # Metric rows expanded to their horizons feed all three outputs; keep
-    # them (memory, spilling to disk) instead of recomputing the return plan
-    # per output.  A lost block is rebuilt from its lineage.
-    rows = study.windows.persist(StorageLevel.MEMORY_AND_DISK)
-    checked = study.checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(study.normalized, f"{run_dir}/normalized_metrics")
-        write_table(study.rejected, f"{run_dir}/rejected_metrics")
-        write_table(rows.repartition("metric_id"), f"{run_dir}/event_windows",
-                    sort_within=["metric_id", "window_days"])
-    finally:
-        checked.unpersist()
-        rows.unpersist()
+    # The checked metrics carry all returns; every output is read off them.
+    write_table(study.checked, f"{run_dir}/checked_metrics")
+    study = outputs(spark.read.parquet(f"{run_dir}/checked_metrics"), study.events, study.returns, horizons)
+    write_table(study.normalized, f"{run_dir}/normalized_metrics")
+    write_table(study.rejected, f"{run_dir}/rejected_metrics")
+    write_table(study.windows, f"{run_dir}/event_windows", sort_within=["metric_id", "window_days"])
     summary = run_counts(tables.events, spark.read.parquet(f"{run_dir}/normalized_metrics"),
                          spark.read.parquet(f"{run_dir}/event_windows"),
                          spark.read.parquet(f"{run_dir}/rejected_metrics"))
@@ -136,20 +114,7 @@ def run_event_study(spark: SparkSession, data_dir: str, output_root: str,
     return run_dir, spark.read.parquet(f"{run_dir}/run_summary")
 
 
-def latest_run(spark: SparkSession, output_root: str) -> str | None:
-    """The newest complete run folder under ``output_root``, or None."""
-    return latest_committed(spark, output_root, "run", marker_table="run_summary")
-
-
 def flat_dataset_from_tables(tables: EventTables, **params) -> DataFrame:
     """The flat analysis table planned directly over raw tables."""
     study = study_from_tables(tables, **params)
     return full_dataset(tables.companies, tables.events, study.normalized, study.windows)
-
-
-def flat_dataset_from_run(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    """The flat analysis table over a saved run."""
-    return full_dataset(read_table(spark, data_dir, "companies"),
-                        read_table(spark, data_dir, "guidance_events"),
-                        spark.read.parquet(f"{run_dir}/normalized_metrics"),
-                        spark.read.parquet(f"{run_dir}/event_windows"))

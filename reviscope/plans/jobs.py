@@ -25,28 +25,41 @@ from reviscope.plans import event_study as ES
 from reviscope.plans.store import stored_flat_dataset
 from reviscope.session import workspace_dir
 from reviscope.sources import loaders as L
-from reviscope.sources.tables import EventTables, read_table
+from reviscope.sources.tables import EventTables, fresh_dir, read_table, write_table
 
 
 def _tables(spark: SparkSession, data_dir: str) -> EventTables:
     return EventTables.from_dir(spark, data_dir)
 
 
+def _saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to a new folder of the shared working folder and return it from there."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, f"{workspace_dir(spark)}/{name}", "table")
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
 # --- the event study -------------------------------------------------------
 
 def normalize_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted metrics with filled values and derived type, percent and absolute change."""
-    return ES.study_from_tables(_tables(spark, data_dir)).normalized
+    return _saved(ES.study_from_tables(_tables(spark, data_dir)).normalized, "normalize_metrics")
 
 
 def event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock, benchmark and abnormal return per accepted metric and horizon."""
-    return ES.study_from_tables(_tables(spark, data_dir)).windows
+    return _saved(ES.study_from_tables(_tables(spark, data_dir)).windows, "event_windows")
 
 
 def rejected_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics whose stored values would overflow, with the first failing check."""
-    return ES.study_from_tables(_tables(spark, data_dir)).rejected
+    return _saved(ES.study_from_tables(_tables(spark, data_dir)).rejected, "rejected_metrics")
+
+
+def event_signal_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether stocks move after raised, lowered or mixed guidance, with t-values per horizon."""
+    return A.event_signal_reaction(ES.study_from_tables(_tables(spark, data_dir)).checked)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,15 +240,14 @@ def return_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.return_coverage(study.windows, metric_events)
 
 
-def validate_dataset(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
-    """Check the flat table and return the report row.
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks of the flat table as a row, whether or not they passed."""
+    return Q.validation_report(stored_flat_dataset(spark, data_dir))
 
-    With ``fail=True`` the job stops with :class:`ValidationError`, naming
-    the first failed check, when the report did not pass; pipelines that
-    must not go on with a bad table use that.
-    """
-    report = Q.validation_report(stored_flat_dataset(spark, data_dir))
-    return Q.require_valid(report) if fail else report
+
+def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop with :class:`ValidationError`, naming the failed check, unless the flat table is valid."""
+    return Q.require_valid(validation_report(spark, data_dir))
 
 
 # --- reports ------------------------------------------------------------------
@@ -378,3 +390,11 @@ def series_range_scan(spark: SparkSession, data_dir: str, company_id: int = 7,
     """One company's price bars in a date range, in trading order."""
     return TS.series_range_scan(read_table(spark, data_dir, "price_history"), company_id,
                                 start_date, end_date)
+
+
+def benchmark_range_scan(spark: SparkSession, data_dir: str, index_name: str = DEFAULT_BENCHMARK,
+                         start_date: dt.date = dt.date(2023, 1, 1),
+                         end_date: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
+    """One benchmark index's rows in a date range, in trading order."""
+    return TS.benchmark_range_scan(read_table(spark, data_dir, "benchmark_history"), index_name,
+                                   start_date, end_date)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviscope.sources import schemas
 
 
+#: Changes whenever derived tables would come out differently from the same inputs.
+LOGIC = "2"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one table: a Parquet file or folder named after the table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -31,27 +34,29 @@ def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-@dataclass(frozen=True)
 class EventTables:
-    """The six raw tables of an event study, as read (repeats not yet removed)."""
+    """The raw tables of an event study, as read (repeats not yet removed).
+
+    A table of ``data_dir`` is opened when it is first used, so a job needs only
+    those that it reads.  ``given`` replaces tables by name.
+    """
+
+    NAMES = {"companies": "companies", "events": "guidance_events", "metrics": "guidance_metrics",
+             "documents": "source_documents", "prices": "price_history", "benchmarks": "benchmark_history"}
 
-    companies: DataFrame
-    events: DataFrame
-    metrics: DataFrame
-    documents: DataFrame
-    prices: DataFrame
-    benchmarks: DataFrame
+    def __init__(self, spark: SparkSession | None = None, data_dir: str = "", **given: DataFrame):
+        self._spark, self._data_dir = spark, data_dir
+        self.__dict__.update(given)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "EventTables":
-        return cls(
-            companies=read_table(spark, data_dir, "companies"),
-            events=read_table(spark, data_dir, "guidance_events"),
-            metrics=read_table(spark, data_dir, "guidance_metrics"),
-            documents=read_table(spark, data_dir, "source_documents"),
-            prices=read_table(spark, data_dir, "price_history"),
-            benchmarks=read_table(spark, data_dir, "benchmark_history"),
-        )
+        return cls(spark, data_dir)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in self.NAMES:
+            raise AttributeError(name)
+        self.__dict__[name] = read_table(self._spark, self._data_dir, self.NAMES[name])
+        return self.__dict__[name]
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
@@ -89,18 +94,20 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
-    """Short hash of the input tables' locations, sizes and modification times.
+    """Short hash of the path, size and date of every file of the input tables.
 
     Derived tables are stored under this hash, so changed inputs never reuse
     a table written from older ones.
     """
-    parts = []
+    parts = [LOGIC]
     for name in sorted(names):
         fs, hpath = _hadoop_path(spark, table_path(data_dir, name))
-        summary = fs.getContentSummary(hpath)
-        status = fs.getFileStatus(hpath)
-        parts.append(f"{hpath.toString()}|{summary.getLength()}|{summary.getFileCount()}|"
-                     f"{status.getModificationTime()}")
+        files = fs.listFiles(hpath, True)
+        found = []
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()}|{file.getLen()}|{file.getModificationTime()}")
+        parts += sorted(found)
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from reviscope.plans import jobs
+from reviscope.plans.event_study import study_from_tables
+from reviscope.sources.tables import EventTables
 
 
 def plan_text(df) -> str:
@@ -14,7 +16,12 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("name", ["event_windows", "normalize_metrics", "stock_return",
                                   "asof_price", "price_gaps", "audit_constraints"])
 def test_no_python_or_pairwise_joins(spark, sf0001, name):
-    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    studied = {"event_windows": "windows", "normalize_metrics": "normalized"}
+    if name in studied:
+        frame = getattr(study_from_tables(EventTables.from_dir(spark, sf0001)), studied[name])
+    else:
+        frame = getattr(jobs, name)(spark, sf0001)
+    text = plan_text(frame)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, bad
 
@@ -36,3 +43,9 @@ def test_day_limit_runs_before_the_shuffle(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_windows_need_no_documents_or_companies(spark, sf0001, tmp_path):
+    for name in ("guidance_events", "guidance_metrics", "price_history", "benchmark_history"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    assert jobs.event_windows(spark, str(tmp_path)).count() > 0

@@ -39,6 +39,7 @@ def test_classify_revision(spark, prior, new, expected):
 @pytest.mark.parametrize("prior,new,expected", [
     ("100", "110", D(10)), ("100", "90", D(-10)), ("50", "50", D(0)),
     ("0", "10", None), (None, "10", None), ("10", None, None), ("-10", "-5", D(50)),
+    ("123.4567", "182.6482", D("47.9451")), ("123.4567", "64.2652", D("-47.9451")),
 ])
 def test_percent_change(spark, prior, new, expected):
     df = spark.createDataFrame([(D(prior) if prior else None, D(new) if new else None)], PAIR)
