@@ -127,17 +127,22 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
                  id_col: str = "doc_id", per_language: int = 2000, window: int = 128) -> ByteNetwork:
     """Train on at most ``per_language`` rows of each language, one window from each.
 
-    The rows are those with the smallest hashes of id and text; a hash also picks
+    The rows are those with the smallest hashes of their ids; a hash also picks
     the place of the window, so whole texts are represented.  Rows without a
-    language or a letter are left out.
+    language or a letter are left out.  Of a frequent language only a share of the
+    rows, four times as many as wanted, is compared.
     """
     chance = F.xxhash64(F.col(id_col).cast("string"), F.lit("sample"))
+    counts = docs.filter(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).cast("string")).count().collect()
+    shares = [F.lit(x) for label, n in counts for x in (label, 4.0 * per_language / n)]
+    share = F.create_map(*shares)[F.col("label")] if shares else F.lit(1.0)
     length = F.length(text_col)
     start = F.lit(1) + F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("place")),
                               F.greatest(length - window, F.lit(1)))
     sample = (docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
               .select(F.col(lang_col).cast("string").alias("label"), chance.alias("chance"),
                       F.substring(F.col(text_col), start.cast("int"), F.lit(window)).alias("part"))
+              .filter(F.col("chance") / 2.0 ** 64 + 0.5 <= share)
               .withColumn("place", F.row_number().over(
                   Window.partitionBy("label").orderBy("chance", "part")))
               .filter(F.col("place") <= per_language).select("label", "part").collect())

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from reviscope.llm.shared import read_table, utf8
 
 
+_SHOWN = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+#: The letter that stands for each byte in byte-level vocabularies: itself if it can be shown, else one from 256 on.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+
+
 class WordEncoder(dict):
     """Token ids of white-space-separated words, kept for words seen before.
 
-    Right for tokenizers that lower-case, drop white space and never join letters
-    with what is beside them: a text's ids are then those of its words in turn, and
+    Right for byte-level tokenizers that lower-case, drop white space and never join
+    letters with what is beside them: a text's ids are then those of its words in turn, and
     a word's those of its letters and of the marks after them.  It forgets all once
     it holds ``limit`` words.
     """
@@ -48,19 +54,30 @@ class WordEncoder(dict):
             else:
                 parts[word] = word, b""
         new = list({part for pair in parts.values() for part in pair}.difference(self))
-        for i in range(0, len(new), 20_000):
-            coded = self.tokenizer.encode_batch_fast(
-                [w.decode(errors="replace") for w in new[i:i + 20_000]], add_special_tokens=False)
-            self.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new[i:], coded))
+        rest, tokenize = [], self.tokenizer.model.tokenize
+        for part in new:
+            word = part.decode(errors="replace")
+            # Lower-case Latin letters pass the tokenizer's earlier steps as they are.
+            if word.isalpha() and word.islower() and max(word) < "\u0250" and is_normalized("NFC", word):
+                letters = part.decode("latin-1").translate(BYTE_LETTERS)
+                self[part] = np.array([t.id for t in tokenize(letters)], "<u4").tobytes()
+            else:
+                rest.append((part, word))
+        for i in range(0, len(rest), 20_000):
+            coded = self.tokenizer.encode_batch_fast([w for _, w in rest[i:i + 20_000]], add_special_tokens=False)
+            self.update((part, np.array(c.ids, "<u4").tobytes()) for (part, _), c in zip(rest[i:], coded))
         self.update((word, self[stem] + self[tail]) for word, (stem, tail) in parts.items())
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.split() for text in texts]
         if len(self) > self.limit:
             self.clear()
-        self.learn(set().union(*split).difference(self))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        split = [text.split() for text in texts]
+        found = [list(map(self.get, words)) for words in split]
+        partly = [(words, ids) for words, ids in zip(split, found) if None in ids]
+        self.learn({word for words, ids in partly for word, known in zip(words, ids) if known is None})
+        return [b"".join(map(self.__getitem__, words) if None in ids else ids)
+                for words, ids in zip(split, found)]
 
 
 @lru_cache(1)
