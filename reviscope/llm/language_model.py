@@ -1,9 +1,9 @@
 """Text scores from a weighted backoff automaton over words.
 
-States are the endings of the last word, arcs carry the next word, and a failure arc
-leads from each state to the one without history.  A word pair seen c times in
-training leaves a state with weight (c - 1) / n, where n counts all words read there;
-the failure arc carries the rest, so the weights of a state sum to one.
+Each word leads to a state, arcs carry the next word, and a failure arc leads from each
+state to the one without history.  With c the times a word was read in training and c'
+those with a given next word, the arc to that word gives (1 - new) * c' / (c + few), and
+the failure arc passes on the rest, so the weights of a state sum to one.
 
 The automaton grows with the corpus and is never in one place.  Documents are coded
 in blocks of bounded size; each block gets just the arcs that its own words can use,
@@ -13,6 +13,7 @@ and then reads its texts once from left to right.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from reviscope.llm.language import held_out
 from reviscope.llm.shared import LOWER, read_table, stored, utf8
 
-#: The end of a text, which no word equals, and the state without history.
-END, ROOT = b"\n", -1
+#: The end of a text, which no word equals.
+END = b"\n"
 
 
 class _Words(dict):
@@ -41,26 +42,25 @@ def code_blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str, bloc
     """Documents as word numbers, in blocks that close after ``block_words`` words.
 
     A row holds a block's ids, held-out flags and text lengths, its words in order,
-    and for each different word its hash and its ending (the last two bytes).
+    and the hash of each different word.
     """
     id_type = docs.schema[id_col].dataType
-    blobs = ["lengths", "codes", "hashes", "endings"]
     schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("ids", T.ArrayType(id_type)),
                            T.StructField("held", T.ArrayType(T.BooleanType()))]
-                          + [T.StructField(b, T.BinaryType()) for b in blobs])
+                          + [T.StructField(b, T.BinaryType()) for b in ("lengths", "codes", "hashes")])
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
         from xxhash import xxh64_intdigest
         block = TaskContext.get().partitionId() << 32
         ids, held, texts, words, size = [], [], [], _Words(), 0
 
         def row() -> pa.RecordBatch:
             values = [np.array([len(t) for t in texts], np.int32), np.concatenate(texts),
-                      np.array([xxh64_intdigest(w) for w in words], np.uint64),
-                      np.array([int.from_bytes(w[-2:]) for w in words], np.int32)]
+                      np.array([xxh64_intdigest(w) for w in words], np.uint64)]
             return pa.RecordBatch.from_arrays(
                 [pa.array([block]), pa.array([ids], pa.list_(to_arrow_type(id_type))), pa.array([held])]
-                + [pa.array([v.tobytes()], pa.binary()) for v in values], names=schema.names)
+                + [pa.array([zstandard.compress(v.tobytes())], pa.binary()) for v in values], names=schema.names)
 
         for batch in batches:
             for key, text, out in zip(batch.column(0).to_pylist(), utf8(batch.column(1)),
@@ -81,69 +81,77 @@ def code_blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str, bloc
     return docs.select(id_col, text_col, held_col).mapInArrow(code, schema)
 
 
-def read_block(row: dict) -> tuple[np.ndarray, ...]:
-    """Text lengths, words, states before them (:data:`ROOT` at a text's start), hashes of a block."""
-    lengths, codes, endings = (np.frombuffer(row[k], np.int32) for k in ("lengths", "codes", "endings"))
-    states = np.concatenate([[ROOT], endings[codes[:-1]]])
-    states[np.cumsum(lengths)[:-1]] = ROOT
-    return lengths, codes, states, np.frombuffer(row["hashes"], np.int64)
+class Block(NamedTuple):
+    """A block's texts, and its words and word pairs with how often its training texts have them."""
 
+    lengths: np.ndarray
+    codes: np.ndarray
+    words: np.ndarray  #: hash of each word
+    word_counts: np.ndarray
+    inner: np.ndarray  #: places that have a word before them
+    pair_at: np.ndarray  #: pair that ends at each of these places
+    pairs: np.ndarray  #: hash of each pair
+    pair_counts: np.ndarray
 
-def count_arcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each arc of a block occurs in its training texts; arcs of other texts count 0.
 
-    Word 0 stands for all words read in a state.
-    """
+def read_block(row: dict) -> Block:
+    import zstandard
+    lengths, codes, words = (np.frombuffer(zstandard.decompress(row[name]), kind) for name, kind in
+                             (("lengths", np.int32), ("codes", np.int32), ("hashes", np.uint64)))
+    train = np.repeat(~np.array(row["held"], bool), lengths)
+    inner = np.ones(len(codes), bool)
+    inner[np.cumsum(lengths) - lengths] = False
+    inner = np.flatnonzero(inner)
+    pairs, pair_at = np.unique(codes[inner - 1].astype(np.int64) << 32 | codes[inner], return_inverse=True)
+    hashes = words[pairs >> 32] * np.uint64(0x9E3779B97F4A7C15) + words[pairs & 0xFFFFFFFF]
+    return Block(lengths, codes, words.view(np.int64), np.bincount(codes, train, len(words)), inner, pair_at,
+                 hashes.view(np.int64), np.bincount(pair_at, train[inner], len(pairs)))
+
+
+def count_arcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the training texts of each block have its words and pairs; 0 for those of other texts."""
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
-            lengths, codes, states, hashes = read_block(row)
-            train = np.repeat(~np.array(row["held"], bool), lengths)
-            words = np.bincount(codes, train, len(hashes))
-            inner = states != ROOT
-            arcs, which = np.unique(states[inner].astype(np.int64) << 32 | codes[inner], return_inverse=True)
-            pairs = np.bincount(which, train[inner], len(arcs))
-            reads = np.bincount(states[inner], train[inner])
-            used = np.flatnonzero(reads)
-            parts = [(np.full(len(hashes), ROOT), hashes, words),
-                     (arcs >> 32, hashes[arcs & 0xFFFFFFFF], pairs), (used, np.zeros(len(used)), reads[used])]
-            state, word, n = (np.concatenate(p) for p in zip(*[
-                (a.astype(np.int32), b.astype(np.int64), c.astype(np.int32)) for a, b, c in parts]))
-            for at in range(0, len(state), 100_000):
-                part = slice(at, at + 100_000)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(state[part]), row["block"])), pa.array(state[part]),
-                     pa.array(word[part]), pa.array(n[part])], names=["block", "state", "word", "n"])
+            block = read_block(row)
+            for single, keys, counts in ((True, block.words, block.word_counts),
+                                         (False, block.pairs, block.pair_counts)):
+                for at in range(0, len(keys), 100_000):
+                    part = keys[at:at + 100_000]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(part), row["block"])), pa.array(np.full(len(part), single)),
+                         pa.array(part), pa.array(counts[at:at + 100_000].astype(np.int32))],
+                        names=["block", "single", "key", "n"])
+
+
+def with_totals(keys: np.ndarray, counts: np.ndarray, found: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """``counts`` of ``keys``, with the totals of those found in other blocks too."""
+    order = np.argsort(keys)
+    counts = counts.copy()
+    if len(found):
+        counts[order[np.searchsorted(keys, found, sorter=order)]] = totals
+    return counts
 
 
 def score_texts(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str = "text",
-                block_words: int = 4_000_000) -> DataFrame:
+                block_words: int = 4_000_000, new: float = 0.4, few: float = 10.0) -> DataFrame:
     """Log10 probability of every text, learned from rows where ``held_col`` is false.
 
     Words are lower-cased (A-Z); the end of a text counts as a word, and a null text
     is just that end.  ``base_score`` uses single words with half a count added to
-    each, and one more for all unknown words; ``score`` is the automaton's.
+    each, and one more for all unknown words; ``score`` is the automaton's.  ``new`` is
+    the share of words that follow a frequent word for the first time, and a word read
+    ``few`` times is trusted half as much as a frequent one.
     """
     blocks = stored(code_blocks(docs, id_col, text_col, held_col, block_words), "blocks")
-    arcs = blocks.mapInArrow(count_arcs, "block long, state int, word long, n int")
-    same = Window.partitionBy("state", "word")
-    # A pair seen once weighs nothing, so only its share of the state's total is needed.
+    arcs = blocks.mapInArrow(count_arcs, "block long, single boolean, key long, n int")
+    same = Window.partitionBy("single", "key")
+    # A block knows its own counts, so it only needs the totals that differ from them.
     known = stored(arcs.withColumns({"total": F.sum("n").over(same),
                                      "first": F.col("block") == F.min("block").over(same)})
-                   .filter(f"total > 1 OR total = 1 AND (state = {ROOT} OR word = 0)").drop("n"), "arcs")
-    # A state is two bytes, so there are at most 65,537 of them.
-    totals = known.filter("first").groupBy("state").agg(
-        F.sum(F.when(F.col("word") == 0, F.col("total")).otherwise(0)).alias("reads"),
-        F.sum(F.when(F.col("word") != 0, F.col("total") - 1).otherwise(0)).alias("kept"),
-        F.sum("total").alias("total"), F.count("*").alias("arcs")).collect()
-    reads, failure = np.ones(65_536), np.ones(65_536)
-    n_words = n_types = 0
-    for t in totals:
-        if t.state == ROOT:
-            n_words, n_types = int(t.total), t.arcs
-        else:
-            reads[t.state], failure[t.state] = t.reads, 1 - t.kept / t.reads
-    weights = docs.sparkSession.sparkContext.broadcast((reads, failure))
+                   .filter("total > n OR single AND first AND total > 0"), "arcs")
+    n_types, n_words = known.filter("single AND first").agg(
+        F.count("*"), F.coalesce(F.sum("total"), F.lit(0))).first()
 
     id_type = docs.schema[id_col].dataType
     columns = {"doc_id": id_type, "held_out": T.BooleanType(), "n_tokens": T.LongType(), "n_known": T.LongType(),
@@ -155,30 +163,23 @@ def score_texts(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col
         if not block.num_rows:
             return arrow.empty_table()
         row = block.to_pylist()[0]
-        lengths, codes, states, hashes = read_block(row)
-        state, word, total = (known.column(c).to_numpy() for c in ("state", "word", "total"))
-        order = np.argsort(hashes)
-        code = order[np.minimum(np.searchsorted(hashes, word, sorter=order), len(order) - 1)].astype(np.int64)
-        counts = np.zeros(len(hashes))
-        counts[code[state == ROOT]] = total[state == ROOT]
-        single = (counts + 0.5) / (n_words + 0.5 * (n_types + 1))
-        pair = state != ROOT
-        arcs = state[pair].astype(np.int64) << 32 | code[pair]
-        by_arc = np.argsort(arcs)
-        arcs, extra = np.append(arcs[by_arc], -1), np.append(total[pair][by_arc] - 1.0, 0)
-        taken = states.astype(np.int64) << 32 | codes
-        at = np.searchsorted(arcs[:-1], taken)
-        reads, failure = weights.value
-        seen = np.where(arcs[at] == taken, extra[at], 0) / reads[states]
-        chance = np.where(states == ROOT, 1, failure[states]) * single[codes] + np.where(states == ROOT, 0, seen)
-        starts = np.cumsum(lengths) - lengths
+        block = read_block(row)
+        single, key, total = (known.column(c).to_numpy() for c in ("single", "key", "total"))
+        words = with_totals(block.words, block.word_counts, key[single], total[single])
+        pairs = with_totals(block.pairs, block.pair_counts, key[~single], total[~single])
+        alone = ((words + 0.5) / (n_words + 0.5 * (n_types + 1)))[block.codes]
+        chance = alone.copy()
+        before = words[block.codes[block.inner - 1]]
+        chance[block.inner] = ((1 - new) * pairs[block.pair_at]
+                               + (few + new * before) * alone[block.inner]) / (before + few)
+        starts = np.cumsum(block.lengths) - block.lengths
         add = lambda values: np.add.reduceat(values, starts)
         return pa.Table.from_arrays([pa.array(a, f.type) for a, f in zip(
-            [row["ids"], row["held"], lengths.astype(np.int64), add((counts[codes] > 0).astype(np.int64)),
-             np.full(len(lengths), n_words), add(np.log10(single)[codes]), add(np.log10(chance))], arrow)],
-            schema=arrow)
+            [row["ids"], row["held"], block.lengths.astype(np.int64),
+             add((words[block.codes] > 0).astype(np.int64)), np.full(len(starts), n_words),
+             add(np.log10(alone)), add(np.log10(chance))], arrow)], schema=arrow)
 
-    needed = known.filter("word != 0").select("block", "state", "word", F.col("total").cast("int").alias("total"))
+    needed = known.filter("total > n").select("block", "single", "key", "total")
     return blocks.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(traverse, schema)
 
 

@@ -84,24 +84,19 @@ def plain_scores(rows):
     """Scores by a direct reading of the model's definition."""
     texts = {i: brute.WORD.findall(brute.ascii_lower(t or "")) + [None] for i, (_, t) in enumerate(rows)}
     held = {i: d is not None and zlib.crc32(str(d).encode()) % 5 == 1 for i, (d, _) in enumerate(rows)}
-    ending = lambda w: w.encode()[-2:]
     single, pairs = Counter(), Counter()
     for i, words in texts.items():
         if not held[i]:
             single.update(words)
-            pairs.update((ending(a), b) for a, b in zip(words, words[1:]))
-    reads, types = Counter(), Counter()
-    for (state, _), n in pairs.items():
-        reads[state] += n
-        types[state] += 1
+            pairs.update(zip(words, words[1:]))
     total = sum(single.values())
     base = lambda w: (single[w] + 0.5) / (total + 0.5 * (len(single) + 1))
 
     def chance(before, w):
-        state = ending(before) if before else None
-        if not reads[state]:
+        if before is None:
             return base(w)
-        return max(pairs[state, w] - 1, 0) / reads[state] + types[state] / reads[state] * base(w)
+        n = single[before]
+        return (0.6 * pairs[before, w] + (10 + 0.4 * n) * base(w)) / (n + 10)
 
     for i, words in texts.items():
         yield (rows[i][0], held[i], len(words), sum(single[w] > 0 for w in words), total,
@@ -128,6 +123,12 @@ def test_blocks_do_not_change_scores(spark, sf0001):
     assert all(one[k] == pytest.approx(many[k]) for k in one)
 
 
+def test_pairs_tell_more_than_single_words(spark, sf001):
+    scores = language_model.document_scores(spark, sf001).filter("held_out")
+    total = scores.selectExpr("sum(score) AS score", "sum(base_score) AS base", "sum(n_tokens) AS n").first()
+    assert total.score / total.n > total.base / total.n + 0.2
+
+
 def test_licences(spark):
     """Made-up texts around notices."""
     rows = [(1, "Some words.\nReleased under the MIT License.\nMore."), (2, "It is licensed under CC BY-NC 4.0, so"),
