@@ -162,7 +162,7 @@ def add_counts(sent: pa.Table) -> pa.Table:
 
 
 def score_texts(docs: DataFrame, held_col: str, id_col: str = "doc_id", text_col: str = "text",
-                block_words: int = 4_000_000, part_words: int = 500_000, new: float = 0.4,
+                block_words: int = 1_500_000, part_words: int = 500_000, new: float = 0.4,
                 few: float = 10.0) -> DataFrame:
     """Log10 probability of every text, learned from rows where ``held_col`` is false.
 
