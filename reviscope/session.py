@@ -7,18 +7,17 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "reviscope", extra: dict | None = None) -> SparkSession:
     """Session tuned for the event study.
 
     Adaptive execution re-plans joins at run time: it broadcasts a side only
     after measuring it, splits skewed join partitions (one issuer can hold a
-    large share of all rows) and coalesces small shuffle partitions.
+    large share of all rows) and coalesces small shuffle partitions.  The master and
+    the number of shuffle partitions are the cluster's own unless given.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -28,7 +27,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
-    for key, value in (extra or {}).items():
+    given = {"spark.master": master, "spark.sql.shuffle.partitions": shuffle_partitions}
+    for key, value in ({k: v for k, v in given.items() if v is not None} | (extra or {})).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -123,24 +123,22 @@ def fresh_dir(spark: SparkSession, parent: str, prefix: str) -> str:
     return f"{parent.rstrip('/')}/{prefix}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_committed(spark: SparkSession, parent: str, prefix: str,
-                     marker_table: str | None = None) -> str | None:
-    """The newest folder ``parent/prefix-*`` whose final table was committed.
+def all_committed(spark: SparkSession, parent: str, prefix: str,
+                  marker_table: str | None = None) -> list[str]:
+    """The folders ``parent/prefix-*`` whose final table was committed, newest first.
 
     ``marker_table`` names the table a job writes last inside the folder;
     without it the folder itself must hold a committed table.
     """
     if not path_exists(spark, parent):
-        return None
+        return []
     fs, hpath = _hadoop_path(spark, parent)
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()),
-        reverse=True)
-    for name in names:
-        if not name.startswith(prefix + "-"):
-            continue
-        folder = f"{parent.rstrip('/')}/{name}"
-        probe = f"{folder}/{marker_table}" if marker_table else folder
-        if is_committed(spark, probe):
-            return folder
-    return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()), reverse=True)
+    folders = [f"{parent.rstrip('/')}/{name}" for name in names if name.startswith(prefix + "-")]
+    return [f for f in folders if is_committed(spark, f"{f}/{marker_table}" if marker_table else f)]
+
+
+def latest_committed(spark: SparkSession, parent: str, prefix: str,
+                     marker_table: str | None = None) -> str | None:
+    """The newest of :func:`all_committed`, if there is one."""
+    return next(iter(all_committed(spark, parent, prefix, marker_table)), None)
