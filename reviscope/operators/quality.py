@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviscope.sources.schemas import (MAX_LENGTH, METRIC_TYPES, NOT_NULL, REVISION_TYPES,
@@ -58,35 +58,39 @@ def _violations(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
                      F.lit(1).cast("bigint").alias("n"))
 
 
+def _row_rules(table: str) -> list[tuple[str, str, Column]]:
+    """Rule, column and condition of everything in ``table`` that one row can break by itself."""
+    rules = [("not_null", c, F.col(c).isNull()) for c in NOT_NULL[table]]
+    rules += [("enum", c, ~F.col(c).isin(*allowed)) for name, c, allowed in ENUMS if name == table]
+    return rules + [("length", c, F.char_length(c) > n) for (name, c), n in MAX_LENGTH.items() if name == table]
+
+
+def _table_violations(df: DataFrame, table: str) -> DataFrame:
+    """Repeated ids and rows that break a rule, found in one pass with one row per id."""
+    rules = _row_rules(table)
+    ids = df.groupBy("id").agg(F.count(F.lit(1)).alias("times"), *[
+        F.max(F.coalesce(broken, F.lit(False))).alias(f"broken_{i}") for i, (_, _, broken) in enumerate(rules)])
+
+    def found(rule: str, column: str, n: Column) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), n.cast("bigint").alias("n"))
+
+    listed = F.array(F.when(F.col("times") > 1, found("primary_key", "id", F.col("times"))), *[
+        F.when(F.col(f"broken_{i}"), found(rule, column, F.lit(1))) for i, (rule, column, _) in enumerate(rules)])
+    return ids.select("id", F.explode(F.filter(listed, lambda v: v.isNotNull())).alias("v")).select(
+        F.lit(table).alias("table_name"), "v.rule", "v.column_name", F.col("id").alias("row_id"), "v.n")
+
+
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation of the declared key, unique, not-null, foreign-key, enum and
     length rules, on raw values.  One row per rule, column and offending id."""
-    parts = []
-    distinct = {name: df.dropDuplicates() for name, df in tables.items()}
-    for name, df in tables.items():
-        dup = (df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-               .select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
-                       F.lit("id").alias("column_name"), F.col("id").alias("row_id"), "n"))
-        parts.append(dup)
-        for column in NOT_NULL[name]:
-            rows = distinct[name].where(F.col(column).isNull()).select("id").distinct()
-            parts.append(_violations(rows, name, "not_null", column))
-    companies = distinct["companies"]
-    shared = (companies.select("id", "ticker").distinct().where(F.col("ticker").isNotNull())
-              .groupBy("ticker").agg(F.countDistinct("id").alias("_ids"))
-              .where(F.col("_ids") > 1).select("ticker"))
-    parts.append(_violations(companies.join(shared, "ticker", "left_semi").select("id").distinct(),
+    parts = [_table_violations(df, name) for name, df in tables.items()]
+    tickers = tables["companies"].select("id", "ticker").where(F.col("ticker").isNotNull()).distinct()
+    shared = tickers.groupBy("ticker").agg(F.count("id").alias("ids")).where(F.col("ids") > 1)
+    parts.append(_violations(tickers.join(shared, "ticker", "left_semi").select("id").distinct(),
                              "companies", "unique", "ticker"))
     for child, column, parent in FOREIGN_KEYS:
-        keys = distinct[parent].select(F.col("id").alias(column)).distinct()
-        orphans = (distinct[child].where(F.col(column).isNotNull())
+        keys = tables[parent].select(F.col("id").alias(column)).distinct()
+        orphans = (tables[child].where(F.col(column).isNotNull())
                    .join(keys, column, "left_anti").select("id").distinct())
         parts.append(_violations(orphans, child, "foreign_key", column))
-    for table, column, allowed in ENUMS:
-        rows = (distinct[table].where(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
-                .select("id").distinct())
-        parts.append(_violations(rows, table, "enum", column))
-    for (table, column), limit in MAX_LENGTH.items():
-        rows = (distinct[table].where(F.char_length(column) > limit).select("id").distinct())
-        parts.append(_violations(rows, table, "length", column))
     return reduce(DataFrame.unionByName, parts)

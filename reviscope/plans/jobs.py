@@ -317,7 +317,7 @@ def report_data(spark: SparkSession, data_dir: str, sectors=None,
 
 def _load(spark: SparkSession, loaded: DataFrame, name: str) -> DataFrame:
     run = L.write_loaded(spark, loaded, f"{workspace_dir(spark)}/loaded", name)
-    return L.read_loaded(spark, run, name)
+    return L.read_loaded(spark, run, loaded.schema)
 
 
 def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:

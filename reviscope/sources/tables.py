@@ -10,7 +10,7 @@ from reviscope.sources import schemas
 
 
 #: Changes whenever derived tables would come out differently from the same inputs.
-LOGIC = "2"
+LOGIC = "3"
 
 
 def table_path(data_dir: str, name: str) -> str:

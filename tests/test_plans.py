@@ -6,7 +6,8 @@ import pytest
 
 from reviscope.plans import jobs
 from reviscope.plans.event_study import study_from_tables
-from reviscope.sources.tables import EventTables
+from reviscope.sources import schemas
+from reviscope.sources.tables import EventTables, read_table, table_path
 
 
 def plan_text(df) -> str:
@@ -49,3 +50,19 @@ def test_windows_need_no_documents_or_companies(spark, sf0001, tmp_path):
     for name in ("guidance_events", "guidance_metrics", "price_history", "benchmark_history"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
     assert jobs.event_windows(spark, str(tmp_path)).count() > 0
+
+
+def test_sector_reaction_opens_one_horizon(spark, sf0001):
+    text = plan_text(jobs.sector_reaction(spark, sf0001))
+    assert "PartitionFilters: [isnotnull(window_days" in text and "(window_days#" in text
+
+
+def test_audit_scans_each_table_few_times(spark, sf0001):
+    assert plan_text(jobs.audit_constraints(spark, sf0001)).count("FileScan") <= 16
+
+
+def test_empty_tables_load_and_give_an_empty_flat_table(spark, sf0001, tmp_path):
+    for name in schemas.RAW_TABLES:
+        read_table(spark, sf0001, name).limit(0).write.parquet(table_path(str(tmp_path), name))
+    for job in (jobs.load_price_history, jobs.load_companies, jobs.full_dataset, jobs.sector_reaction):
+        assert job(spark, str(tmp_path)).count() == 0
