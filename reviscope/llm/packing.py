@@ -8,82 +8,76 @@ fits, one example is cut to fill the sequence exactly.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
+from tokenizers import Tokenizer
 
-from reviscope.llm.shared import read_table, utf8
+from reviscope.llm.shared import read_table
 
 
 _SHOWN = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
 #: The letter that stands for each byte in byte-level vocabularies: itself if it can be shown, else one from 256 on.
-BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+BYTE_LETTERS = {b: chr(b) for b in _SHOWN} | {
+    b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
+_LATIN = [chr(c) for c in range(0x180)]
+#: What a text of Latin letters, usual punctuation and plain white space doesn't hold.
+_OTHER = r"[^\t\n\r\x20-\x7e\xa1-ſ‐-‧€]"
+_DIGITS = "".join(filter(str.isnumeric, _LATIN))
+#: Pieces of such texts other than runs of letters.
+_MARKS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{_DIGITS}]|[^\s{_DIGITS}{''.join(filter(str.isalpha, _LATIN))}]+")
 
-class WordEncoder(dict):
-    """Token ids of white-space-separated words, kept for words seen before.
 
-    Right for byte-level tokenizers that lower-case, drop white space and never join
-    letters with what is beside them: a text's ids are then those of its words in turn, and
-    a word's those of its letters and of the marks after them.  It forgets all once
-    it holds ``limit`` words.
+class TextEncoder:
+    """Token ids of texts by a byte-level tokenizer that lower-cases and marks the ends of words.
+
+    Texts in Latin letters take a short way with the same result: a space after each
+    piece stands for the end-of-word mark, and byte pairs merge by the rank of what they
+    make.  This needs a vocabulary in which each token is made by one merge only.  Texts
+    with other letters, control characters or special tokens go through the tokenizer itself.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 1_500_000):
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.limit = limit
-
-    def learn(self, words: set[bytes]) -> None:
-        """Take in new words; those that share their letters are encoded once."""
-        parts = {}
-        for word in words:
-            stem = word.rstrip(b".,")
-            if stem.isalpha() or stem.decode(errors="replace").isalpha():
-                parts[word] = stem.lower(), word[len(stem):]
-            else:
-                parts[word] = word, b""
-        new = list({part for pair in parts.values() for part in pair}.difference(self))
-        rest, tokenize = [], self.tokenizer.model.tokenize
-        for part in new:
-            word = part.decode(errors="replace")
-            # Lower-case Latin letters pass the tokenizer's earlier steps as they are.
-            if word.isalpha() and word.islower() and max(word) < "\u0250" and is_normalized("NFC", word):
-                letters = part.decode("latin-1").translate(BYTE_LETTERS)
-                self[part] = np.array([t.id for t in tokenize(letters)], "<u4").tobytes()
-            else:
-                rest.append((part, word))
-        for i in range(0, len(rest), 20_000):
-            coded = self.tokenizer.encode_batch_fast([w for _, w in rest[i:i + 20_000]], add_special_tokens=False)
-            self.update((part, np.array(c.ids, "<u4").tobytes()) for (part, _), c in zip(rest[i:], coded))
-        self.update((word, self[stem] + self[tail]) for word, (stem, tail) in parts.items())
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self) > self.limit:
-            self.clear()
-        split = [text.split() for text in texts]
-        found = [list(map(self.get, words)) for words in split]
-        partly = [(words, ids) for words, ids in zip(split, found) if None in ids]
-        self.learn({word for words, ids in partly for word, known in zip(words, ids) if known is None})
-        return [b"".join(map(self.__getitem__, words) if None in ids else ids)
-                for words, ids in zip(split, found)]
+        spec = json.loads(tokenizer_json)
+        vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        letters = list(BYTE_LETTERS.values())
+        merges = (m if isinstance(m, str) else " ".join(m) for m in spec["model"]["merges"])
+        tokens = letters + [x + end for x in letters if x != BYTE_LETTERS[32]] + [m.replace(" ", "") for m in merges]
+        values = {letter: byte for byte, letter in BYTE_LETTERS.items()}
+        ranks = {bytes(map(values.get, t.removesuffix(end))) + b" " * t.endswith(end): rank
+                 for rank, t in enumerate(tokens)}
+        self.ids = np.array([vocabulary[t] for t in tokens], "<u4")
+        self.pairs = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.other = re.compile("|".join([_OTHER] + [re.escape(t["content"]) for t in spec["added_tokens"]]))
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit numbers."""
+        if self.other.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        spaced = _MARKS.sub(r" \g<0> ", text.lower())
+        for space in "\t\n\r":
+            spaced = spaced.replace(space, " ")
+        return self.ids[self.pairs.encode_ordinary(spaced + " ")].tobytes() if spaced.strip() else b""
 
 
 @lru_cache(1)
-def encoder(tokenizer_json: str) -> WordEncoder:
+def encoder(tokenizer_json: str) -> TextEncoder:
     """The encoder that a Python worker keeps from task to task."""
-    return WordEncoder(tokenizer_json)
+    return TextEncoder(tokenizer_json)
 
 
 class Packer:
@@ -135,7 +129,7 @@ class Packer:
             whole = fits == length
             if whole.any():
                 scaled = self.left / self.limits ** 2
-                score = (length * scaled[0] + scaled[1] * self.limits[1] / self.limits[1]
+                score = (length * scaled[0] + scaled[1]
                          + np.maximum(length - prompt, 0) * scaled[2])
                 best = int(np.argmax(np.where(whole, score, -1)))
             else:
@@ -181,7 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     max_loss = max_loss_tokens or max_tokens
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer.value)
+        encode = encoder(tokenizer.value).encode
         packer = Packer(max_tokens, max_segments, max_loss)
         held: dict[int, list] = {}  # document number: id, token bytes, prompt tokens, tokens not given out
         first = TaskContext.get().partitionId() << 33
@@ -211,8 +205,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
-                texts = words.encode(utf8(part.column(1)))
-                prompts = words.encode(utf8(part.column(2))) if prompt_col else [b""] * len(texts)
+                texts = [encode(text or "") for text in part.column(1).to_pylist()]
+                prompts = ([encode(text or "") for text in part.column(2).to_pylist()] if prompt_col
+                           else [b""] * len(texts))
                 new = []
                 for key, prompt, text in zip(part.column(0).to_pylist(), prompts, texts):
                     ids = prompt + text + end

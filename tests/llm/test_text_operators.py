@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 
 from reviscope.llm import decontaminate, host_quality, language, packing, secrets
 from tests.llm import brute
@@ -128,6 +131,14 @@ def test_packing_gives_each_token_once(spark, data):
     assert sorted(r.ids_crc32 for r in digest) == sorted(zlib.crc32(p.ids) for p in pieces)
 
 
+@given(st.text(st.sampled_from("aesstrvmldéßŸİſƆ''..,-12²½ \n\t\xa0\x1f’€\u0301Σя中"), max_size=30))
+@example("<|endoftext|>DON'T 1's")
+def test_encoder_agrees_with_the_tokenizer(text):
+    encoder = packing.encoder(Path(TOKENIZER).read_text(encoding="utf-8"))
+    want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+
+
 def check_pieces(pieces, max_tokens, max_segments, max_loss):
     sequences = defaultdict(list)
     for p in pieces:
