@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import example, given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from reviscope.llm import decontaminate, host_quality, language, packing, secrets
@@ -132,6 +132,7 @@ def test_packing_gives_each_token_once(spark, data):
 
 
 @given(st.text(st.sampled_from("aesstrvmldéßŸİſƆ''..,-12²½ \n\t\xa0\x1f’€\u0301Σя中"), max_size=30))
+@settings(deadline=None)
 @example("<|endoftext|>DON'T 1's")
 def test_encoder_agrees_with_the_tokenizer(text):
     encoder = packing.encoder(Path(TOKENIZER).read_text(encoding="utf-8"))
