@@ -7,6 +7,7 @@ Each view returns plain DataFrames that any front end can draw.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,8 @@ from reviscope.operators import analytics as A
 DISPLAY_COLUMNS = ("ticker", "sector", "announcement_date", "metric_type", "revision_type",
                    "pct_change", "abnormal_return", "window_days")
 PAGE_SIZE = 25
+COMPARISONS = {"=": operator.eq, "!=": operator.ne, "<": operator.lt, "<=": operator.le,
+               ">": operator.gt, ">=": operator.ge}
 VIEWS = ("overview", "revisions", "reactions", "sectors", "data")
 
 
@@ -55,6 +58,23 @@ def raw_data(flat: DataFrame) -> DataFrame:
         "window_days")
 
 
+def raw_data_search(rows: DataFrame, filters: Sequence[tuple[str, str, object]]) -> DataFrame:
+    """Display rows that meet all ``(column, operator, value)`` conditions; NULL meets none.
+
+    Operators are those of ``COMPARISONS`` and, for text columns, ``contains``.
+    """
+    for column, name, value in filters:
+        if column not in DISPLAY_COLUMNS:
+            raise ValueError(f"unknown column {column!r}; expected one of {DISPLAY_COLUMNS}")
+        if name == "contains" and dict(rows.dtypes)[column] == "string":
+            rows = rows.where(F.col(column).contains(F.lit(value)))
+        elif name in COMPARISONS:
+            rows = rows.where(COMPARISONS[name](F.col(column), F.lit(value)))
+        else:
+            raise ValueError(f"operator {name!r} does not apply to column {column!r}")
+    return rows
+
+
 def raw_data_page(rows: DataFrame, sort_column: str = "announcement_date",
                   descending: bool = True, page: int = 0, filter_column: str | None = None,
                   filter_value=None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviscope import CALENDAR_CAP_DAYS, DEFAULT_BENCHMARK, HORIZONS
@@ -170,3 +170,80 @@ def window_rows(rows: DataFrame) -> DataFrame:
         F.lit(None).cast(RETURN_TYPE).alias("volatility"),
         R.positive_revision(F.col("revision_out")).alias("is_positive_revision"),
     )
+
+
+def window_volatility(checked: DataFrame, events: DataFrame, prices: DataFrame,
+                      horizons: Sequence[int] = HORIZONS, cap_days: int = CALENDAR_CAP_DAYS) -> DataFrame:
+    """Sample deviation of the row-to-row percent changes in each accepted metric's windows.
+
+    NULL below two changes, without a stock return, or if a change starts from 0.
+    ``checked`` are the metrics of a study; each (company, date) is measured once.
+    """
+    pair = ["company_id", "announcement_date"]
+    rows = forward_offsets(_price_series(prices), announcement_pairs(events), ["company_id"],
+                           "announcement_date", range(max(horizons) + 1))
+    previous = F.lag("end_value").over(Window.partitionBy(*pair).orderBy("window_days"))
+    rows = rows.withColumn("change", percent_return(previous, F.col("end_value")).cast("double"))
+
+    def swing(w: int):
+        change = F.when(F.col("window_days").between(1, w), F.col("change"))
+        end = F.max(F.when(F.col("window_days") == w, F.col("end_date")))
+        whole = (F.count(change) == w) & (end <= F.date_add("announcement_date", w + cap_days))
+        return F.when(whole, F.round(F.stddev_samp(change), 6)).try_cast(RETURN_TYPE)
+
+    swings = rows.groupBy(*pair).agg(*[swing(w).alias(f"swing_{w}") for w in horizons])
+    by_window = F.array(*[F.struct(F.lit(w).alias("window_days"), F.col(f"swing_{w}").alias("volatility"))
+                          for w in horizons])
+    return (checked.where(F.col("reject_reason").isNull()).select(F.col("id").alias("metric_id"), *pair)
+            .join(swings, pair, "left").select("metric_id", F.inline(by_window)))
+
+
+def announcement_overlaps(returns: DataFrame, cap_days: int = CALENDAR_CAP_DAYS) -> DataFrame:
+    """How many other windows of the same company and horizon share a day with each window.
+
+    ``returns`` are the rows of :func:`stock_return`.  Windows that overlap one are those
+    that start by its end, less those that end before its start and itself; both
+    counts are running sums over days, so no windows are paired.
+    """
+    key = ["company_id", "window_days"]
+    whole = F.coalesce(F.col("end_date") <= F.date_add("announcement_date", F.col("window_days") + cap_days),
+                       F.lit(False))
+    ends = F.array(F.struct(F.unix_date("announcement_date").alias("day"), F.lit(1).alias("starts"),
+                            F.lit(0).alias("ends")),
+                   F.struct(F.unix_date("end_date").alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))
+    points = returns.where(whole).select(*key, "announcement_date", F.inline(ends))
+    by_day = Window.partitionBy(*key).orderBy("day")
+    counted = points.select(
+        *key, "announcement_date",
+        F.when(F.col("ends") == 1, F.sum("starts").over(by_day.rangeBetween(Window.unboundedPreceding, 0)))
+        .alias("begun"),
+        F.when(F.col("starts") == 1, F.coalesce(
+            F.sum("ends").over(by_day.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("over"))
+    found = counted.groupBy(*key, "announcement_date").agg(
+        (F.max("begun") - F.max("over") - 1).alias("overlapping"))
+    return returns.join(found, [*key, "announcement_date"], "left").select(
+        "company_id", "announcement_date", "window_days", "end_date", "overlapping")
+
+
+def window_inputs_digest(events: DataFrame, prices: DataFrame, benchmarks: DataFrame,
+                         index_name: str = DEFAULT_BENCHMARK, horizons: Sequence[int] = HORIZONS,
+                         cap_days: int = CALENDAR_CAP_DAYS) -> DataFrame:
+    """Count and digest of the price and index rows that each (company, date)'s windows depend on.
+
+    Equal digests mean that the windows need no new computation.  Price rows later
+    than the calendar cap allows can't change a window and are left out.
+    """
+    places, last = range(max(horizons) + 1), F.date_add("announcement_date", max(horizons) + cap_days)
+
+    def digest(rows: DataFrame, keys: Sequence[str], used, name: str) -> DataFrame:
+        row = F.when(used, F.struct("window_days", F.concat_ws(" ", "end_date", "end_value").alias("text")))
+        text = F.array_join(F.transform(F.array_sort(F.collect_list(row)), lambda r: r["text"]), ",")
+        return rows.groupBy(*keys).agg(F.count(row).alias(f"{name}_rows"), F.sha2(text, 256).alias(f"{name}_digest"))
+
+    stock = forward_offsets(_price_series(prices), announcement_pairs(events), ["company_id"],
+                            "announcement_date", places)
+    index = forward_offsets(_index_series(benchmarks, index_name), _date_probes(events, index_name),
+                            ["index_name"], "announcement_date", places)
+    return digest(stock, ["company_id", "announcement_date"], F.col("end_date") <= last, "price").join(
+        digest(index, ["announcement_date"], F.col("end_date").isNotNull(), "benchmark"), "announcement_date"
+    ).select("company_id", "announcement_date", "price_rows", "price_digest", "benchmark_rows", "benchmark_digest")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reviscope import CALENDAR_CAP_DAYS, DEFAULT_BENCHMARK, HORIZONS
 from reviscope.operators import analytics as A
 from reviscope.operators import dataset as D
+from reviscope.operators import guidance as G
 from reviscope.operators import metrics as M
 from reviscope.operators import quality as Q
 from reviscope.operators import reports as RP
@@ -100,6 +101,34 @@ def benchmark_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.benchmark_return(t.events, t.benchmarks, DEFAULT_BENCHMARK, HORIZONS)
 
 
+def window_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a stock swings from row to row within each event window."""
+    t = _tables(spark, data_dir)
+    return W.window_volatility(ES.study_from_tables(t).checked, t.events, t.prices)
+
+
+def announcement_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other announcement windows of the same company overlap each window."""
+    return W.announcement_overlaps(stock_return(spark, data_dir))
+
+
+def event_window_inputs_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of the price and index rows behind each announcement's windows."""
+    t = _tables(spark, data_dir)
+    return W.window_inputs_digest(t.events, t.prices, t.benchmarks)
+
+
+def guidance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which forecast stood for each company, fiscal period and metric on any date; saved."""
+    t = _tables(spark, data_dir)
+    return _saved(G.guidance_history(t.metrics, t.events), "guidance_history")
+
+
+def revision_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics whose supplied labels disagree with their own values."""
+    return G.revision_label_check(_tables(spark, data_dir).metrics)
+
+
 def event_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric with its event's company and announcement date."""
     t = _tables(spark, data_dir)
@@ -250,6 +279,11 @@ def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.require_valid(validation_report(spark, data_dir))
 
 
+def company_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's raises and cuts, current streak and usual day-one reaction."""
+    return G.company_track_record(stored_flat_dataset(spark, data_dir), _tables(spark, data_dir).events)
+
+
 # --- reports ------------------------------------------------------------------
 
 def magnitude_points(spark: SparkSession, data_dir: str, metric_type: str = "revenue",
@@ -263,6 +297,13 @@ def raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.raw_data(stored_flat_dataset(spark, data_dir))
 
 
+def raw_data_search(spark: SparkSession, data_dir: str, filters=(
+        ("sector", "contains", "al"), ("revision_type", "=", "raised"), ("window_days", "=", 5),
+        ("abnormal_return", ">", 2))) -> DataFrame:
+    """Display rows that meet conditions on any combination of columns."""
+    return RP.raw_data_search(raw_data(spark, data_dir), filters)
+
+
 def raw_data_page(spark: SparkSession, data_dir: str, sort_column: str = "announcement_date",
                   descending: bool = True, page: int = 0, filter_column: str | None = None,
                   filter_value=None) -> DataFrame:

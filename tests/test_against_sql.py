@@ -25,7 +25,9 @@ def test_matches_reference_sql(spark, sf001, duck, name):
     assert_same_rows(got, expected)
 
 
-@pytest.mark.parametrize("name", ["event_windows", "normalize_metrics", "full_dataset"])
+@pytest.mark.parametrize("name", [
+    "event_windows", "normalize_metrics", "full_dataset", "window_volatility", "announcement_overlaps",
+    "guidance_history", "revision_label_check", "company_track_record"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     got = getattr(jobs, name)(spark, odd).toPandas()
     expected = duck_views(odd).sql(reference_sql(name)).to_arrow_table().to_pandas()
