@@ -21,6 +21,7 @@ PATTERNS = {"assign": ASSIGNMENT, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a
 #: Character classes of candidate strings: characters, and bits per character that a window must reach.
 CLASSES = {
     "hex": ("0123456789abcdef", 2.9),
+    "upper-case hex": ("0123456789ABCDEF", 2.9),
     "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.6),
 }
 #: Random-looking strings that aren't secret: UUIDs, example keys, runs without a digit or a letter.

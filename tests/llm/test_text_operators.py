@@ -67,6 +67,16 @@ def test_random_strings_found_and_allowed_ones_not(spark, odd_docs):
     assert sum(map(len, found.values())) == 1
 
 
+def test_upper_case_hex_keys(spark):
+    """Random keys made up for the test."""
+    import random
+    rng = random.Random(3)
+    keys = ["".join(rng.choices("0123456789ABCDEF", k=n)) for n in (32, 40) for _ in range(100)]
+    docs = spark.createDataFrame([(i, f"see {key} here") for i, key in enumerate(keys)], "doc_id long, text string")
+    found = {r.doc_id: [s.text for s in r.random] for r in secrets.find_secrets(docs).collect()}
+    assert sum(found[i] == [key] for i, key in enumerate(keys)) >= 196
+
+
 def test_entropy_of_windows(spark):
     import math
     from collections import Counter
