@@ -1,13 +1,14 @@
 """Conversations from messages that quote each other.
 
-A quoted line leads to the message that first wrote it.  Each message answers the one
-that wrote most of what it quotes at the lowest level, and answers of answers make up
-conversations, whose turns carry no quotes.
+A quoted passage, together with the quote nested below it, leads to the last earlier
+message that holds both; where none does, its lines tell.  Each message answers the one
+that it quotes at the lowest level, and answers of answers make up conversations, whose
+turns carry no quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviscope.llm.shared import stored
@@ -29,21 +30,55 @@ def own_text(text: Column) -> Column:
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """Id, quote level, length and hash of each line with letters or digits, however it is spaced or cased."""
-    lines = messages.select("id", F.explode(F.split("text", "\n")).alias("line")).filter(
-        ~F.col("line").rlike(ATTRIBUTION))
-    plain = F.lower(F.regexp_replace(F.regexp_replace("line", MARKS, ""), r"[^\p{L}\p{N}]+", " "))
-    return lines.select("id", level(F.col("line")).alias("level"), F.trim(plain).alias("plain")).filter(
-        "plain != ''").select("id", "level", F.length("plain").alias("size"), F.sha2("plain", 256).alias("hash"))
+    """What each message writes (level 0) or quotes, as hashes that tell where a quote is from.
+
+    ``rank`` 2 is all text of a level with the quote nested below it, 1 that text
+    alone, 0 each of its lines.  Spacing, line ends, case and punctuation don't count.
+    """
+    plain = lambda line: F.trim(F.lower(F.regexp_replace(F.regexp_replace(line, MARKS, ""), r"[^\p{L}\p{N}]+", " ")))
+    lines = F.filter(F.transform(F.filter(F.split("text", "\n"), lambda line: ~line.rlike(ATTRIBUTION)), lambda line:
+                     F.struct(level(line).alias("level"), plain(line).alias("plain"))), lambda line: line["plain"] != "")
+    levels = messages.select("id", lines.alias("lines")).select(
+        "id", "lines", F.explode(F.array_distinct("lines.level")).alias("level"))
+    at = lambda n: F.transform(F.filter("lines", lambda line: line["level"] == n), lambda line: line["plain"])
+    own = levels.select("id", "level", at(F.col("level")).alias("own"),
+                        F.array_join(at(F.col("level") + 1), " ").alias("nested"))
+    key = lambda rank, text, *more: F.struct(F.lit(rank).alias("rank"), F.length(text).alias("size"), F.sha2(
+        F.concat_ws("\n", F.lit(str(rank)), text, *more), 256).alias("hash"))
+    whole = F.array_join("own", " ")
+    return own.select("id", "level", F.explode(F.concat(
+        F.array(key(2, whole, F.col("nested")), key(1, whole)),
+        F.transform("own", lambda line: key(0, line)))).alias("key")).select("id", "level", "key.*").distinct()
+
+
+def latest_writers(keys: DataFrame) -> DataFrame:
+    """Each quoted hash with ``parent``, the last earlier message that wrote it, and how many wrote it.
+
+    Rows are dealt by hash and id, so a hash that many messages share is spread over
+    several parts; each part continues from the last writer of the parts before it.
+    """
+    dealt = stored(keys.withColumn("writer", F.when(F.col("level") == 0, F.col("id"))).repartitionByRange(
+        "hash", "id").withColumn("part", F.spark_partition_id()), "passages")
+    # A message's quotes come before what it writes, so that it never answers itself.
+    earlier = Window.partitionBy("hash", "part").orderBy("id", F.col("level") == 0).rowsBetween(
+        Window.unboundedPreceding, -1)
+    parts = dealt.groupBy("hash", "part").agg(F.max("writer").alias("top"), F.count("writer").alias("n"))
+    same = Window.partitionBy("hash")
+    parts = parts.select("hash", "part", F.sum("n").over(same).alias("writers"), F.last("top", True).over(
+        same.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    return (dealt.withColumn("latest", F.last("writer", True).over(earlier)).filter("level > 0")
+            .join(parts, ["hash", "part"]).withColumn("parent", F.coalesce("latest", "before"))
+            .filter("parent IS NOT NULL"))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
-    """``id`` and ``parent``, the earlier message that each message answers."""
-    lines = stored(passages(messages), "passages")
-    origins = lines.filter("level = 0").groupBy("hash").agg(F.min("id").alias("parent"))
-    quoted = lines.filter("level > 0").join(origins, "hash").filter("parent < id")
-    votes = quoted.groupBy("id", "level", "parent").agg(F.sum("size").alias("size"))
-    best = F.max_by("parent", F.struct(-F.col("level"), "size", "parent"))
+    """``id`` and ``parent``, the earlier message that each message answers.
+
+    Whole passages go before single lines, of which those that few messages wrote count most.
+    """
+    votes = latest_writers(passages(messages)).groupBy("id", "level", "rank", "parent").agg(
+        F.sum(F.col("size") / F.col("writers")).alias("weight"))
+    best = F.max_by("parent", F.struct(-F.col("level"), "rank", "weight", "parent"))
     return votes.groupBy("id").agg(best.alias("parent"))
 
 

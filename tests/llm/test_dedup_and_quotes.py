@@ -60,6 +60,23 @@ def test_conversations_from_quotes(spark):
         (5, 0, 5, None, "Hello"), (6, 0, 6, None, ""), (6, 0, 6, None, "")]
 
 
+def test_common_turns_keep_conversations_apart(spark):
+    """Made-up mails: the same short turns in many conversations, and a shared line longer than the others."""
+    footer = "this long line stands below the messages of many people"
+    rows = []
+    for c in range(0, 400, 10):
+        first = "Hello" if c % 20 else f"Question {c}?"
+        rows += [(c, first), (c + 1, f"Yes.\n> {first}"), (c + 2, f"Thanks.\n> Yes.\n>> {first}"),
+                 (c + 3, f"Bye {c}\n{footer}\n> Thanks.\n>> Yes.")]
+    # These quote messages that others followed: all of one, and a part of another.
+    rows += [(1000, f"Late\n> Bye 40\n> {footer}"), (1001, f"Later\n> Bye 60\n> {footer}\n> and a line of nobody"),
+             (1002, "Last\n> Yes.\n>> Question 80?")]
+    got = quotes.link_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    want = {i: (i - i % 10, i - 1 if i % 10 else None) for i, _ in rows if i < 1000}
+    want |= {1000: (40, 43), 1001: (60, 63), 1002: (80, 81)}
+    assert {r.message_id: (r.conversation_id, r.parent_id) for r in got} == want
+
+
 def test_long_reply_chain(spark):
     rows = [(i, f"line number {i}\n> line number {i - 1}") for i in range(70)]
     got = quotes.link_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
