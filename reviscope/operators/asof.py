@@ -70,35 +70,39 @@ def series_heads(series: DataFrame, days: DataFrame, keys: Sequence[str], depth:
                     F.col(value_col).alias("end_value")))
 
 
-def asof_anchor(days: DataFrame, probes: DataFrame, keys: Sequence[str], probe_col: str,
-                date_col: str = "trade_date") -> DataFrame:
-    """Probes with the first series day on or after the probe date.
+def next_row(rows: DataFrame, at_col: str, found: Column, probes: DataFrame, keys: Sequence[str],
+             probe_col: str) -> DataFrame:
+    """Probes with the fields of ``found`` from their entity's first row dated on or after the probe date.
 
-    Adds ``anchor_date``, ``anchor_id``, ``anchor_value`` and ``anchor_pos``;
-    all NULL when the entity has no such day.  Probe rows must be distinct.
+    All fields are NULL when there is none.  ``rows`` has one row per entity and
+    ``at_col``; probe rows must be distinct.
     """
-    day_rows = days.select(
-        *keys,
-        F.col(date_col).alias("_at"),
-        F.lit(0).alias("_probe"),
-        F.struct(F.col(date_col).alias("anchor_date"), F.col("first_id").alias("anchor_id"),
-                 F.col("first_value").alias("anchor_value"),
-                 F.col("start_pos").alias("anchor_pos")).alias("_anchor"),
-    )
-    anchor_type = day_rows.schema["_anchor"].dataType
+    dated = rows.select(*keys, F.col(at_col).alias("_at"), F.lit(0).alias("_probe"), found.alias("_row"))
     probe_rows = probes.select(*keys, F.col(probe_col).alias("_at"), F.lit(1).alias("_probe"),
-                               F.lit(None).cast(anchor_type).alias("_anchor"))
+                               F.lit(None).cast(dated.schema["_row"].dataType).alias("_row"))
     # Latest dates first; on a tie the series day precedes the probe, so a
     # probe dated on a trading day anchors on that same day.
     later_first = (Window.partitionBy(*keys)
                    .orderBy(F.col("_at").desc(), F.col("_probe").asc())
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = day_rows.unionByName(probe_rows).withColumn(
-        "_found", F.last("_anchor", ignorenulls=True).over(later_first))
+    carried = dated.unionByName(probe_rows).withColumn(
+        "_found", F.last("_row", ignorenulls=True).over(later_first))
     return (carried.where(F.col("_probe") == 1)
             .select(*keys, F.col("_at").alias(probe_col), "_found.*"))
 
 
+def asof_anchor(days: DataFrame, probes: DataFrame, keys: Sequence[str], probe_col: str,
+                date_col: str = "trade_date") -> DataFrame:
+    """Probes with the first series day on or after the probe date.
+
+    Adds ``anchor_date``, ``anchor_id``, ``anchor_value`` and ``anchor_pos``;
+    all NULL when the entity has no such day.  Probe rows must be distinct.
+    """
+    anchor = F.struct(F.col(date_col).alias("anchor_date"), F.col("first_id").alias("anchor_id"),
+                      F.col("first_value").alias("anchor_value"), F.col("start_pos").alias("anchor_pos"))
+    return next_row(days, date_col, anchor, probes, keys, probe_col)
+
+
 def forward_offsets(series: DataFrame, probes: DataFrame, keys: Sequence[str], probe_col: str,
                     horizons: Sequence[int], date_col: str = "trade_date", id_col: str = "id",
                     value_col: str = "close") -> DataFrame:

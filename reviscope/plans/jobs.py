@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from reviscope import CALENDAR_CAP_DAYS, DEFAULT_BENCHMARK, HORIZONS
 from reviscope.operators import analytics as A
+from reviscope.operators import daily as DY
 from reviscope.operators import dataset as D
+from reviscope.operators import drivers as DR
 from reviscope.operators import guidance as G
 from reviscope.operators import metrics as M
 from reviscope.operators import quality as Q
@@ -118,6 +120,24 @@ def event_window_inputs_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.window_inputs_digest(t.events, t.prices, t.benchmarks)
 
 
+def market_model_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abnormal return of each announcement against its stock's usual link to the index; saved."""
+    t = _tables(spark, data_dir)
+    return _saved(DY.market_model(t.events, t.prices, t.benchmarks), "market_model_study")
+
+
+def announcement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean abnormal return on each day around an announcement, per revision type."""
+    t = _tables(spark, data_dir)
+    return DY.announcement_profile(ES.study_from_tables(t).checked, t.prices, t.benchmarks)
+
+
+def calendar_time_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily return of companies held after a raise against those held after a cut."""
+    t = _tables(spark, data_dir)
+    return DY.calendar_time_portfolio(ES.study_from_tables(t).checked, t.prices)
+
+
 def guidance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which forecast stood for each company, fiscal period and metric on any date; saved."""
     t = _tables(spark, data_dir)
@@ -284,6 +304,11 @@ def company_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.company_track_record(stored_flat_dataset(spark, data_dir), _tables(spark, data_dir).events)
 
 
+def reaction_drivers(spark: SparkSession, data_dir: str, window_days: int = 1) -> DataFrame:
+    """What drives the reaction when all features of a revision are weighed together."""
+    return DR.reaction_drivers(stored_flat_dataset(spark, data_dir), window_days)
+
+
 # --- reports ------------------------------------------------------------------
 
 def magnitude_points(spark: SparkSession, data_dir: str, metric_type: str = "revenue",

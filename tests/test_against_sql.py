@@ -9,7 +9,7 @@ from reviscope.plans.oracle import available, reference_sql
 from tests.conftest import duck_views
 from tests.helpers import assert_same_rows
 
-HELPERS = {"pair_returns", "checked_metrics"}
+HELPERS = {"pair_returns", "checked_metrics", "aligned_days"}
 NAMES = [n for n in available() if n not in HELPERS]
 
 
@@ -27,7 +27,8 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 
 @pytest.mark.parametrize("name", [
     "event_windows", "normalize_metrics", "full_dataset", "window_volatility", "announcement_overlaps",
-    "guidance_history", "revision_label_check", "company_track_record"])
+    "guidance_history", "revision_label_check", "company_track_record",
+    "market_model_study", "announcement_profile", "calendar_time_portfolio"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     got = getattr(jobs, name)(spark, odd).toPandas()
     expected = duck_views(odd).sql(reference_sql(name)).to_arrow_table().to_pandas()
