@@ -19,14 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared working folder and read it back.
 
     This cuts the lineage: work done so far is not repeated by later steps or
-    when an executor is lost.
+    when an executor is lost.  Each value of the columns ``by`` gets its own folder.
     """
     path = f"{workspace_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
