@@ -1,6 +1,6 @@
 """Phrases whose words occur together far more often than apart, found in two passes.
 
-The first pass hashes every phrase and deals the hashes out over parts.  Each part is
+The first pass hashes every phrase, without those that hold a rare word, and deals the hashes out over parts.  Each part is
 summed up by Misra-Gries summaries, which merge in any order.  A summary may hold
 more counters than its mass divided by the threshold, and what it takes off all
 counters together stays below the threshold.  No phrase that reaches the threshold
@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviscope.llm.ngrams import WordHashes, filter_bits, in_filter, joined_slices, mixed, ngrams
 from reviscope.llm.shared import LOWER, read_table, stored, utf8
 
 #: Characters between pieces become full stops, which no word contains.
 PIECES = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else LOWER[b] for b in range(256))
 UNKNOWN = "und"
-FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -31,35 +31,7 @@ def tokens(text: bytes) -> list[bytes]:
     return text.translate(PIECES).replace(b".", b" . ").split()
 
 
-class WordHashes(dict):
-    """XXH64 of each word, computed once; 0 for the full stop between pieces."""
-
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh64_intdigest
-        if len(self) > 2_000_000:
-            self.clear()
-        self[word] = value = 0 if word == b"." else xxh64_intdigest(word) | 1
-        return value
-
-
-def mixed(hashes: np.ndarray) -> np.ndarray:
-    """Hashes whose upper bits depend on all bits."""
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * FACTORS[0]
-    return (hashes ^ (hashes >> np.uint64(29))) * FACTORS[2]
-
-
-def phrase_hashes(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length, the places at which a phrase starts and the phrases' hashes."""
-    whole, rolling = words != 0, words.copy()
-    for size in range(1, longest + 1):
-        if size > 1:
-            rolling = rolling[:-1] * FACTORS[1] + words[size - 1:]
-            whole = whole[:-1] & (words[size - 1:] != 0)
-        places = np.flatnonzero(whole)
-        yield size, places, mixed(rolling[places])
-
-
-def by_language(batches: Iterator[pa.RecordBatch], chars: int = 32_000_000) -> Iterator[tuple[str, list[bytes]]]:
+def by_language(batches: Iterator[pa.RecordBatch], chars: int = 4_000_000) -> Iterator[tuple[str, list[bytes]]]:
     """Tokens of about ``chars`` bytes of text of one language at a time, a full stop after each text."""
     for batch in batches:
         groups: dict[str, list[bytes]] = {}
@@ -96,33 +68,31 @@ def merge_summary(held: tuple[np.ndarray, np.ndarray, int], hashes: np.ndarray,
     return keys, total, taken
 
 
-def filter_bits(hashes: np.ndarray, turn: int, parts: int, size: int) -> np.ndarray:
-    """One of the three bits of each hash, within its part's slice of a filter of ``size`` bytes."""
-    slice_ = size // parts * 8
-    first = (hashes >> np.uint64(65 - parts.bit_length())).astype(np.int64) * slice_ if parts > 1 else 0
-    return first + ((hashes >> np.uint64(11 * turn)) * FACTORS[1] >> np.uint64(20)).astype(np.int64) % slice_
-
-
-def in_filter(hashes: np.ndarray, bits: np.ndarray, parts: int) -> np.ndarray:
-    """Places of the hashes that a filter holds; a few others may be among them."""
-    left = np.arange(len(hashes))
-    for turn in range(3):
-        at = filter_bits(hashes[left], turn, parts, len(bits))
-        left = left[bits[at >> 3] & (128 >> (at & 7)).astype(np.uint8) != 0]
-    return left
+def without_rare(words: np.ndarray, bits: np.ndarray, parts: int) -> np.ndarray:
+    """Word hashes with 0, as between pieces, for words that the filter doesn't hold."""
+    kept = np.zeros_like(words)
+    places = np.flatnonzero(words)
+    places = places[in_filter(mixed(words[places]), bits, parts)]
+    kept[places] = words[places]
+    return kept
 
 
-def surviving_phrases(docs: DataFrame, threshold: int, longest: int, parts: int, size: int) -> np.ndarray:
+def surviving_phrases(docs: DataFrame, threshold: int, longest: int, parts: int, size: int,
+                      frequent: np.ndarray | None = None) -> np.ndarray:
     """Filter of ``size`` bytes with every phrase that may reach ``threshold``; each part makes its slice.
 
-    ``docs`` has a language and a text; ``parts`` is a power of two.
+    ``docs`` has a language and a text; ``parts`` is a power of two.  ``frequent`` is the
+    filter of single words: phrases with another word can't reach the threshold.
     """
+    shared = None if frequent is None else docs.sparkSession.sparkContext.broadcast(frequent)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         starts = (np.arange(parts, dtype=np.uint64) << np.uint64(65 - parts.bit_length())) if parts > 1 else np.zeros(1, np.uint64)
         for lang, words in by_language(batches):
-            found = np.concatenate([h for _, _, h in phrase_hashes(hashed_words(words, lang, known), longest)])
+            words = hashed_words(words, lang, known)
+            words = words if shared is None else without_rare(words, shared.value, parts)
+            found = np.concatenate([h for _, _, h in ngrams(words, longest)])
             hashes, counts = np.unique(found, return_counts=True)
             cuts = np.searchsorted(hashes, starts)[1:]
             hashes, counts = np.split(hashes, cuts), np.split(counts.astype(np.uint32), cuts)
@@ -148,10 +118,7 @@ def surviving_phrases(docs: DataFrame, threshold: int, longest: int, parts: int,
 
     dealt = docs.mapInArrow(deal, "part int, hashes binary, counts binary")
     slices = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(sum_up, "part int, bits binary")
-    bits = np.zeros((parts, size // parts), np.uint8)
-    for row in slices.collect():
-        bits[row.part] = np.frombuffer(row.bits, np.uint8)
-    return bits.reshape(-1)
+    return joined_slices(slices, parts, size)
 
 
 def count_phrases(docs: DataFrame, bits: np.ndarray, longest: int, parts: int) -> DataFrame:
@@ -162,9 +129,9 @@ def count_phrases(docs: DataFrame, bits: np.ndarray, longest: int, parts: int) -
         known = WordHashes()
         for lang, words in by_language(batches):
             found: Counter = Counter()
-            for size, places, hashes in phrase_hashes(hashed_words(words, lang, known), longest):
-                if size == 1:
-                    found[0, b""] = len(places)
+            hashes = hashed_words(words, lang, known)
+            found[0, b""] = np.count_nonzero(hashes)
+            for size, places, hashes in ngrams(without_rare(hashes, shared.value, parts), longest):
                 kept = places[in_filter(hashes, shared.value, parts)].tolist()
                 found.update((size, b" ".join(words[i:i + size])) for i in kept)
             sizes, phrases = zip(*found)
@@ -203,7 +170,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 << max(0, (total // part_bytes).bit_length())
     size = min(filter_bytes, max(parts * 64, 1 << (total // 64).bit_length()))
-    bits = surviving_phrases(docs, threshold, longest, parts, max(size, parts))
+    frequent = surviving_phrases(docs, threshold, 1, parts, max(size, parts))
+    bits = surviving_phrases(docs, threshold, longest, parts, max(size, parts), frequent)
     counts = stored(count_phrases(docs, bits, longest, parts).where((F.col("f") >= threshold) | (F.col("size") == 0)), "phrases")
     known = counts.where("size > 0").select("lang", "phrase", "f")
     phrases = counts.where("size > 1").withColumnRenamed("f", "a")
