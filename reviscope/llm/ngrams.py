@@ -41,42 +41,50 @@ def ngrams(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, n
         yield size, places, mixed(rolling[places])
 
 
-def filter_bits(hashes: np.ndarray, turn: int, parts: int, size: int) -> np.ndarray:
-    """One of the three bits of each hash, within its part's slice of a filter of ``size`` bytes."""
-    slice_ = size // parts * 8
-    first = (hashes >> np.uint64(65 - parts.bit_length())).astype(np.int64) * slice_ if parts > 1 else 0
-    return first + ((hashes >> np.uint64(11 * turn)) * FACTORS[1] >> np.uint64(20)).astype(np.int64) % slice_
+def part_and_key(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part (a power of two of them) that a hash belongs to, and the 32 bits after it, which tell it apart there."""
+    upper = hashes >> np.uint64(33 - parts.bit_length())
+    return (upper >> np.uint64(32)).astype(np.int64), upper.astype(np.uint32)
+
+
+def filter_bits(keys: np.ndarray, turn: int, slice_bits: int) -> np.ndarray:
+    """One of the three bits of each key within its part's slice of a filter."""
+    return ((keys.astype(np.uint64) * FACTORS[turn]) >> np.uint64(24)).astype(np.int64) % slice_bits
+
+
+def filter_slice(keys: np.ndarray, slice_bits: int) -> bytes:
+    """The slice of a filter that holds the keys of one part."""
+    bits = np.zeros(slice_bits, bool)
+    for turn in range(3):
+        bits[filter_bits(keys, turn, slice_bits)] = True
+    return np.packbits(bits).tobytes()
 
 
 def in_filter(hashes: np.ndarray, bits: np.ndarray, parts: int) -> np.ndarray:
     """Places of the hashes that a filter holds; a few others may be among them."""
-    left = np.arange(len(hashes))
+    part, keys = part_and_key(hashes, parts)
+    left, slice_bits = np.arange(len(hashes)), len(bits) // parts * 8
     for turn in range(3):
-        at = filter_bits(hashes[left], turn, parts, len(bits))
+        at = part[left] * slice_bits + filter_bits(keys[left], turn, slice_bits)
         left = left[bits[at >> 3] & (128 >> (at & 7)).astype(np.uint8) != 0]
     return left
 
 
 def filter_of(hashes: DataFrame, parts: int, size: int) -> np.ndarray:
-    """Filter of ``size`` bytes of a column of hashes; each task sets bits of its own slices."""
-    bits_left = 65 - parts.bit_length()
+    """Filter of ``size`` bytes of the column ``hash``; each task makes the slices of its parts."""
 
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices: dict[int, np.ndarray] = {}
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            found = batch.column(1).to_numpy().view(np.uint64)
-            for part in np.unique(batch.column(0).to_numpy()).tolist():
-                bits = slices.setdefault(part, np.zeros(size // parts * 8, bool))
-                here = found[batch.column(0).to_numpy() == part]
-                for turn in range(3):
-                    bits[filter_bits(here, turn, parts, size) - part * len(bits)] = True
-        packed = [np.packbits(b).tobytes() for b in slices.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(slices), pa.int32()), pa.array(packed, pa.binary())],
+            part, keys = part_and_key(batch.column(0).to_numpy().view(np.uint64), parts)
+            for p in np.unique(part).tolist():
+                held.setdefault(p, []).append(keys[part == p])
+        slices = [filter_slice(np.concatenate(k), size // parts * 8) for k in held.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.int32()), pa.array(slices, pa.binary())],
                                          names=["part", "bits"])
 
-    part = F.shiftrightunsigned("hash", bits_left).cast("int") if parts > 1 else F.lit(0)
-    dealt = hashes.select(part.alias("part"), F.col("hash")).repartition("part")
-    return joined_slices(dealt.mapInArrow(set_bits, "part int, bits binary"), parts, size)
+    part = F.shiftrightunsigned("hash", 65 - parts.bit_length()) if parts > 1 else F.lit(0)
+    return joined_slices(hashes.select("hash").repartition(part).mapInArrow(fill, "part int, bits binary"), parts, size)
 
 
 def joined_slices(slices: DataFrame, parts: int, size: int) -> np.ndarray:

@@ -1,24 +1,25 @@
 """Phrases whose words occur together far more often than apart, found in two passes.
 
-The first pass hashes every phrase, without those that hold a rare word, and deals the hashes out over parts.  Each part is
-summed up by Misra-Gries summaries, which merge in any order.  A summary may hold
-more counters than its mass divided by the threshold, and what it takes off all
-counters together stays below the threshold.  No phrase that reaches the threshold
-can therefore be lost.  The second pass counts the survivors exactly, as text.
+The first pass hashes every phrase, but for those that hold a rare word, and deals the
+hashes out over parts.  Each part is summed up by Misra-Gries summaries, which merge
+in any order.  A summary may hold more counters than its mass divided by the
+threshold, and what it takes off all counters together stays below the threshold.  No
+phrase that reaches the threshold can therefore be lost.  The second pass counts the
+survivors exactly, as text.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviscope.llm.ngrams import WordHashes, filter_bits, in_filter, joined_slices, mixed, ngrams
+from reviscope.llm.ngrams import WordHashes, filter_slice, in_filter, joined_slices, mixed, ngrams
 from reviscope.llm.shared import LOWER, read_table, stored, utf8
 
 #: Characters between pieces become full stops, which no word contains.
@@ -88,14 +89,15 @@ def surviving_phrases(docs: DataFrame, threshold: int, longest: int, parts: int,
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        starts = (np.arange(parts, dtype=np.uint64) << np.uint64(65 - parts.bit_length())) if parts > 1 else np.zeros(1, np.uint64)
+        starts = np.arange(1, parts, dtype=np.uint64) << np.uint64(32)
         for lang, words in by_language(batches):
             words = hashed_words(words, lang, known)
             words = words if shared is None else without_rare(words, shared.value, parts)
-            found = np.concatenate([h for _, _, h in ngrams(words, longest)])
+            # The upper bits tell the part, the next 32 the phrase; rare collisions only let more survive.
+            found = np.concatenate([h for _, _, h in ngrams(words, longest)]) >> np.uint64(33 - parts.bit_length())
             hashes, counts = np.unique(found, return_counts=True)
-            cuts = np.searchsorted(hashes, starts)[1:]
-            hashes, counts = np.split(hashes, cuts), np.split(counts.astype(np.uint32), cuts)
+            cuts = np.searchsorted(hashes, starts)
+            hashes, counts = (np.split(c.astype(np.uint32), cuts) for c in (hashes, counts))
             full = [i for i, h in enumerate(hashes) if len(h)]
             yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *(
                 pa.array([c[i].tobytes() for i in full], pa.binary()) for c in (hashes, counts))],
@@ -104,17 +106,19 @@ def surviving_phrases(docs: DataFrame, threshold: int, longest: int, parts: int,
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(c[i].as_py() for c in batch.columns) for batch in batches for i in range(batch.num_rows))
         for part, some in groupby(rows, key=lambda row: row[0]):
-            held, mass = (np.zeros(0, np.uint64), np.zeros(0, np.int64), 0), 0
-            for _, hashes, counts in some:
-                counts = np.frombuffer(counts, np.uint32)
-                mass += int(counts.sum(dtype=np.int64))
-                held = merge_summary(held, np.frombuffer(hashes, np.uint64), counts, 8 * mass // threshold + 1000, threshold)
+            held, mass, waiting, size_ = (np.zeros(0, np.uint32), np.zeros(0, np.int64), 0), 0, [], 0
+            for _, hashes, counts in chain(some, [(part, b"", None)]):
+                if counts is not None:
+                    waiting.append((np.frombuffer(hashes, np.uint32), np.frombuffer(counts, np.uint32)))
+                    mass += int(waiting[-1][1].sum(dtype=np.int64))
+                    size_ += len(waiting[-1][0])
+                # Merging as much as is held each time keeps the work in proportion to the mass.
+                if waiting and (counts is None or size_ > max(len(held[0]), 500_000)):
+                    held = merge_summary(held, *map(np.concatenate, zip(*waiting)), 8 * mass // threshold + 1000, threshold)
+                    waiting, size_ = [], 0
             left = held[0][held[1] + held[2] >= threshold]
-            bits = np.zeros(size // parts * 8, bool)
-            for turn in range(3):
-                bits[filter_bits(left, turn, parts, size) - part * len(bits)] = True
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([np.packbits(bits).tobytes()])], names=["part", "bits"])
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([filter_slice(left, size // parts * 8)])],
+                                             names=["part", "bits"])
 
     dealt = docs.mapInArrow(deal, "part int, hashes binary, counts binary")
     slices = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(sum_up, "part int, bits binary")
@@ -125,20 +129,20 @@ def count_phrases(docs: DataFrame, bits: np.ndarray, longest: int, parts: int) -
     """Exact counts per language of the phrases in the filter, and of all its words as the empty phrase."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
+    def batch_of(lang: str, size: int, found: dict[bytes, int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array([lang] * len(found), pa.string()), pa.array([size] * len(found), pa.int32()),
+            pa.array(list(found), pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())],
+            names=["lang", "size", "phrase", "f"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for lang, words in by_language(batches):
-            found: Counter = Counter()
             hashes = hashed_words(words, lang, known)
-            found[0, b""] = np.count_nonzero(hashes)
-            for size, places, hashes in ngrams(without_rare(hashes, shared.value, parts), longest):
-                kept = places[in_filter(hashes, shared.value, parts)].tolist()
-                found.update((size, b" ".join(words[i:i + size])) for i in kept)
-            sizes, phrases = zip(*found)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * len(found), pa.string()), pa.array(sizes, pa.int32()),
-                pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())],
-                names=["lang", "size", "phrase", "f"])
+            yield batch_of(lang, 0, {b"": np.count_nonzero(hashes)})
+            for size, places, found in ngrams(without_rare(hashes, shared.value, parts), longest):
+                kept = places[in_filter(found, shared.value, parts)].tolist()
+                yield batch_of(lang, size, Counter(b" ".join(words[i:i + size]) for i in kept))
 
     return docs.mapInArrow(count, "lang string, size int, phrase string, f long").groupBy(
         "lang", "size", "phrase").agg(F.sum("f").alias("f"))
