@@ -24,7 +24,11 @@ UNKNOWN = "und"
 
 @dataclass
 class ByteNetwork:
-    """Byte embeddings, filters by width, and the softmax layer; ``labels`` are sorted."""
+    """Byte embeddings, filters by width, and the softmax layer; ``labels`` are sorted.
+
+    ``least`` is half the lowest score of windows that the network didn't learn from: a
+    text below it is in none of the languages.
+    """
 
     labels: list[str]
     window: int
@@ -32,6 +36,7 @@ class ByteNetwork:
     filters: dict[int, np.ndarray]
     weights: np.ndarray
     bias: np.ndarray
+    least: float = 0.0
 
     def features(self, windows: np.ndarray, places: bool = False) -> tuple[np.ndarray, dict]:
         """Largest answer of each filter in each window, and with ``places`` where it lies."""
@@ -129,7 +134,8 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
     The rows are those with the smallest hashes of their ids; a hash also picks
     the place of the window, so whole texts are represented.  Rows without a
-    language or a letter are left out.  Of a frequent language only a share of the
+    language or a letter are left out.  A tenth of the windows is set aside to find the
+    lowest score of known languages.  Of a frequent language only a share of the
     rows, four times as many as wanted, is compared.
     """
     chance = F.xxhash64(F.col(id_col).cast("string"), F.lit("sample"))
@@ -148,8 +154,12 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
               .filter(F.col("place") <= per_language).select("label", "part").collect())
     sample.sort()
     rows = [r.part.encode(errors="replace").translate(LOWER)[:window].ljust(window) for r in sample]
-    return train(np.frombuffer(b"".join(rows), np.uint8).reshape(-1, window),
-                 [r.label for r in sample], window)
+    windows, labels = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, window), np.array([r.label for r in sample])
+    aside = np.arange(len(rows)) % 10 == 9
+    network = train(windows[~aside], labels[~aside].tolist(), window)
+    if aside.any():
+        network.least = float(network.probabilities(windows[aside]).max(1).min()) / 2
+    return network
 
 
 def language(text: Column, network: ByteNetwork) -> Column:

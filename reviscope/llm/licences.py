@@ -40,8 +40,10 @@ NAMES = {
     "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
     "ISC": ["ISC License", "ISC"], "0BSD": ["Zero-Clause BSD License", "0BSD"], "Zlib": ["zlib License"],
     "BSL-1.0": ["Boost Software License, Version 1.0"], "Unlicense": ["Unlicense"],
-    **{f"CC-{short}-4.0": [f"Creative Commons {name} 4.0 International License",
-                           f"Creative Commons {name} 4.0", f"CC {short} 4.0"]
+    "BSD": ["BSD License"],
+    **{f"CC-{short}-{version}": [f"Creative Commons {name} {version} {area} License",
+                                 f"Creative Commons {name} {version}", f"CC {short} {version}"]
+       for version, area in (("4.0", "International"), ("3.0", "Unported"))
        for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
                            ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
                            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
@@ -243,7 +245,8 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
 
     ``gain`` is the share by which the notice's wording shrinks the compressed block,
     null for the licences that an SPDX line names; ``missing`` and ``added`` are the
-    words in which they differ.  "Or later" doesn't change a licence's name.  Texts without a
+    words in which they differ.  A notice starts at its first word that matters: at "licensed",
+    not at "This file is".  "Or later" doesn't change a licence's name.  Texts without a
     notice, null ones included, give no row; repeated rows give repeated results.
     """
     id_type = docs.schema[id_col].dataType.simpleString()

@@ -113,22 +113,26 @@ def repeated_lines(docs: DataFrame, key: str, text_col: str, least: int) -> Data
             .groupBy(key).agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("repeats")))
 
 
-def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50) -> DataFrame:
+def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50,
+                 removed_col: str = "removed_lines") -> DataFrame:
     """``docs`` without the lines of runs of ``least`` words or more that occur earlier.
 
     Documents are in the order of their ids.  All columns are kept, and
-    ``removed_lines`` lists the numbers of the deleted lines.  Null and short texts
+    ``removed_col``, which must be a new name, lists the numbers of the deleted lines.  Null and short texts
     stay as they are; rows equal in id and text count as one document.
     """
+    if removed_col in docs.columns:
+        raise ValueError(f"the documents already have a column {removed_col}")
     keyed, key = with_key(docs, id_col, text_col)
-    repeats = repeated_lines(keyed, key, text_col, least)
-    joined = keyed.join(repeats, key, "left")
+    repeats = f"{key} repeats"
+    joined = keyed.join(repeated_lines(keyed.select(key, text_col), key, text_col, least)
+                        .withColumnRenamed("repeats", repeats), key, "left")
     removed = F.coalesce(F.array_distinct(F.flatten(F.transform(
-        "repeats", lambda r: F.sequence(r["first"], r["last"])))), F.expr("CAST(array() AS array<bigint>)"))
+        repeats, lambda r: F.sequence(r["first"], r["last"])))), F.expr("CAST(array() AS array<bigint>)"))
     cut = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.exists(
-        "repeats", lambda r: i.between(r["first"], r["last"]))), "\n")
-    return joined.withColumns({"removed_lines": removed, text_col: F.when(
-        F.col("repeats").isNull(), F.col(text_col)).otherwise(cut)}).drop(key, "repeats")
+        repeats, lambda r: i.between(r["first"], r["last"]))), "\n")
+    return joined.withColumns({removed_col: removed, text_col: F.when(
+        F.col(repeats).isNull(), F.col(text_col)).otherwise(cut)}).drop(key, repeats)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

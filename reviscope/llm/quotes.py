@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from reviscope.llm.shared import stored
 
-#: Quote marks before a line, and the line that says who wrote what follows.
-MARKS, ATTRIBUTION = r"^(?:[ \t]*>)+", r"(?i)^[ \t>]*(on|am|le|el)\b.*(wrote|schrieb|écrit|escribió)\s*:\s*$"
+#: Quote marks before a line.
+MARKS = r"^(?:[ \t]*>)+"
+#: A line that says who wrote what follows; it counts as one only if a deeper quote follows.
+ATTRIBUTION = r"(?i)\b(wrote|writes|schrieb|schreibt|écrit|escribió|scritto|escreveu|schreef)\b.*:\s*$"
 
 
 def level(line: Column) -> Column:
@@ -23,10 +25,15 @@ def level(line: Column) -> Column:
     return F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))
 
 
+def without_attributions(lines: Column) -> Column:
+    """Lines but for those that only name the writer of the quote right below them."""
+    names = lambda line, i: line.rlike(ATTRIBUTION) & F.coalesce(level(F.get(lines, i + 1)) > level(line), F.lit(False))
+    return F.filter(lines, lambda line, i: ~names(line, i))
+
+
 def own_text(text: Column) -> Column:
     """A message without quoted lines and attributions."""
-    return F.trim(F.array_join(F.filter(F.split(text, "\n"), lambda line: ~line.rlike(MARKS)
-                                        & ~line.rlike(ATTRIBUTION)), "\n"))
+    return F.trim(F.array_join(F.filter(without_attributions(F.split(text, "\n")), lambda line: ~line.rlike(MARKS)), "\n"))
 
 
 def passages(messages: DataFrame) -> DataFrame:
@@ -36,7 +43,7 @@ def passages(messages: DataFrame) -> DataFrame:
     alone, 0 each of its lines.  Spacing, line ends, case and punctuation don't count.
     """
     plain = lambda line: F.trim(F.lower(F.regexp_replace(F.regexp_replace(line, MARKS, ""), r"[^\p{L}\p{N}]+", " ")))
-    lines = F.filter(F.transform(F.filter(F.split("text", "\n"), lambda line: ~line.rlike(ATTRIBUTION)), lambda line:
+    lines = F.filter(F.transform(without_attributions(F.split("text", "\n")), lambda line:
                      F.struct(level(line).alias("level"), plain(line).alias("plain"))), lambda line: line["plain"] != "")
     levels = messages.select("id", lines.alias("lines")).select(
         "id", "lines", F.explode(F.array_distinct("lines.level")).alias("level"))

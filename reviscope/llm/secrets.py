@@ -28,6 +28,10 @@ CLASSES = {
 ALLOWED = (r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
            r"|(?i:example)|^[^0-9]*$|^[^A-Za-z]*$")
 
+#: Places where the kind of character changes within a word: random keys have one at over half of their
+#: characters, words, paths and names with a date hardly any.
+CHANGES = r"[a-z](?=[A-Z0-9])|[A-Z](?=[a-z0-9])|[0-9](?=[A-Za-z])"
+
 SPAN = "struct<start: int, rank: int, end: int, kind: string, text: string>"
 
 
@@ -83,8 +87,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  window: int = 20) -> DataFrame:
     """Each document's secrets: ``base`` by pattern, ``random`` by entropy.
 
-    A span has ``start``, ``end``, ``kind`` and ``text``.  Strings on the allow-list
-    and those inside a span found by pattern aren't reported as random.  Null
+    A span has ``start``, ``end``, ``kind`` and ``text``.  Strings on the allow-list,
+    words joined by marks, and what lies inside a span found by pattern aren't reported as random.  Null
     texts are empty; ids may be null or repeated.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -99,11 +103,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             own = F.translate(string, characters, "") == ""
             reaches = reaches | F.when(own, highest_entropy(string, characters, window) >= least
                                        ).otherwise(False)
-        return F.when(string.rlike(ALLOWED), False).otherwise(reaches)
+        is_hex = F.translate(F.lower(string), CLASSES["hex"][0], "") == ""
+        mixed = 10 * F.regexp_count(string, F.lit(CHANGES)) >= 3 * F.length(string)
+        return F.when(string.rlike(ALLOWED) | ~(is_hex | mixed), False).otherwise(reaches)
 
     found = docs.select(F.col(id_col).alias("doc_id"), F.array_sort(F.concat(*base)).alias("base"),
                         candidates.alias("candidates"))
-    inside = lambda span: F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+    inside = lambda span: F.exists("base", lambda b: (b["start"] <= span["start"]) & (span["end"] <= b["end"]))
     return found.select("doc_id", "base", F.filter(
         "candidates", lambda s: F.when(inside(s), False).otherwise(is_random(s))).alias("random"))
 

@@ -141,14 +141,16 @@ def test_licences(spark):
     assert found == sorted([
         (1, "MIT", "Released under the MIT License"), (1, "MIT", "Released under the MIT License"),
         (2, "CC-BY-NC-4.0", "licensed under CC BY-NC 4.0"),
-        (3, "GPL-2.0", "This file is licensed under the GNU General Public License, version 2"),
+        (3, "GPL-2.0", "licensed under the GNU General Public License, version 2"),
         (7, "MIT", "Released under the MIT License"), (7, "CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
         (None, "Apache-2.0", "Licensed under the Apache License, Version 2.0")], key=repr)
 
 
 def test_every_notice_of_the_documents_is_found(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
-    want = sum((r.text or "").count(text) for r in docs.select("text").collect() for _, text in licences.NOTICES)
+    notices = ["Licensed under the Apache License, Version 2.0.", "Released under the MIT License.",
+               "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0."]
+    want = sum((r.text or "").count(text) for r in docs.select("text").collect() for text in notices)
     assert licences.document_licences(spark, sf001).count() == want > 0
 
 

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reviscope.llm import line_dedup, quotes
+from reviscope.llm import language, line_dedup, quotes
 from tests.llm.conftest import write_documents
 
 
@@ -40,7 +40,10 @@ def test_passages_and_clean_texts(spark):
     rows = [(i, f"own {i}\n{long}\n{short}\nend {i}", None) for i in range(40)]
     rows += [(None, None, 1), (None, long, 2), (100, "", 3), (100, "", 3), (101, short, 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, repeats int")
-    got = sorted(((r.doc_id, r.text) for r in line_dedup.drop_repeats(docs.drop("repeats")).collect()), key=repr)
+    left = line_dedup.drop_repeats(docs)
+    assert left.columns == [*docs.columns, "removed_lines"]
+    assert sorted(r.repeats or 0 for r in left.collect()) == sorted(r[2] or 0 for r in rows)
+    got = sorted(((r.doc_id, r.text) for r in left.collect()), key=repr)
     # The row without an id comes first; document 0 then has the first run of both lines.
     want = [(i, f"own {i}\n" + f"{short}\n" * (i == 0) + f"end {i}") for i in range(40)]
     want += [(None, None), (None, long), (100, ""), (100, ""), (101, short)]
@@ -77,6 +80,44 @@ def test_common_turns_keep_conversations_apart(spark):
     assert {r.message_id: (r.conversation_id, r.parent_id) for r in got} == want
 
 
+def test_attributions_need_a_quote(spark):
+    """Made-up mails: a line that introduces a quote goes, one that only looks like it stays."""
+    rows = [(1, "On Tuesday the board wrote:\nno change"), (2, "Ja\nAm 3. Mai schrieb A:\n> no change"),
+            (3, "Si\nIl giorno 3 A ha scritto:\n> Ja")]
+    got = quotes.link_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert [(r.depth, r.text) for r in got] == [(0, rows[0][1]), (1, "Ja"), (2, "Si")]
+
+
+def test_pipeline_keeps_unlabelled_texts(spark, sf001):
+    """Without labels every text with a letter stays; with labels nearly every text of a known language does."""
+    from corpus_pipeline import keep_languages
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    worded = docs.filter(F.col("text").rlike(r"\p{L}"))
+    assert keep_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), sf001).count() == worded.count()
+    kept = keep_languages(spark, docs, sf001)
+    assert kept.join(worded, "doc_id", "left_anti").count() == 0
+    assert kept.filter("lang IS NOT NULL").count() >= 0.995 * worded.filter("lang IS NOT NULL").count()
+
+
+def test_texts_that_score_low_go(spark, sf001, monkeypatch):
+    """The limit decides: above all scores it rejects every text, at zero none with a letter."""
+    import corpus_pipeline
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(300)
+    network = language.fit_language(docs)
+    assert 0 < network.least < 1
+    monkeypatch.setattr(corpus_pipeline, "fit_language", lambda _: network)
+    counts = []
+    for network.least in (0.0, 0.9, 1.1):
+        counts.append(corpus_pipeline.keep_languages(spark, docs, sf001).count())
+    assert counts[0] > counts[1] > counts[2] == 0
+
+
+def test_repeated_lines_stage_keeps_other_columns(spark):
+    from corpus_pipeline import remove_repeated_lines
+    docs = spark.createDataFrame([(1, "a b", 5, "x"), (2, "c", 6, "y")], "doc_id long, text string, removed_lines int, repeats string")
+    assert sorted(map(tuple, remove_repeated_lines(spark, docs, "").collect())) == [(1, "a b", 5, "x"), (2, "c", 6, "y")]
+
+
 def test_long_reply_chain(spark):
     rows = [(i, f"line number {i}\n> line number {i - 1}") for i in range(70)]
     got = quotes.link_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()

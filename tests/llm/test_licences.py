@@ -35,6 +35,8 @@ def names(finder, text: str) -> list[str]:
      "License 2.0 which is available at", ["EPL-2.0"]),
     ("// SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0", ["GPL-2.0"]),
     ("// SPDX-License-Identifier: (MIT OR Apache-2.0)", ["MIT", "Apache-2.0"]),
+    ("Licensed under the BSD license.", ["BSD"]),
+    ("Licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
     ("Walk with the crowd to the exit; a driving license is needed for version 3 of the course.", []),
 ])
 def test_usual_notices(finder, text, want):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import string
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -54,6 +56,21 @@ def test_bad_host_takes_its_documents_along(spark):
     assert hosts == {"bad": False, "tiny": True, None: True} | {f"host{i}": True for i in range(9)}
 
 
+def test_random_strings_are_told_from_words(spark):
+    """Made-up strings: random keys are reported, paths and names aren't."""
+    dice = random.Random(11)
+    letters = string.ascii_letters + string.digits + "+/"
+    keys = ["".join(dice.choices(letters, k=32)) for _ in range(100)]
+    words = ["/blog/2024/03/how-to-bake-bread-at-home", "convert_utf8_string_to_bytes_buffer",
+             "IMG-2023-07-14-holiday-beach-photo"]
+    around = "sk-live-Zq8LrT2vXw9Kdeadbeef0123456789abcdef01QmZ7Tr"
+    rows = list(enumerate([*keys, *words, around]))
+    found = {r.doc_id: r for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(bool(found[i].random) for i in range(100)) >= 95
+    assert not any(found[i].random for i in (100, 101, 102))
+    assert [s.text for s in found[103].random] == [around]
+
+
 def test_secrets(spark, data):
     folder, docs = data
     found = secrets.document_secrets(spark, folder)
