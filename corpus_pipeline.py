@@ -18,21 +18,38 @@ from reviscope.llm.packing import pack_documents
 from reviscope.llm.shared import read_table, stored, with_key
 from reviscope.llm.simhash import near_duplicates
 
+#: Column of the repeated-lines stage that no table of documents has.
+REMOVED = "lines removed by the repeated-lines stage"
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    return docs.filter(language(F.col("text"), fit_language(docs))["lang"] != UNKNOWN)
+    """Documents in a known language: null texts, those without a letter and those in no learned language go.
+
+    The languages are learned from ``lang``.  A text goes if it scores less than half of
+    what any window set aside while learning does.  Without any labels every text with a letter stays.
+    """
+    network = fit_language(docs)
+    if not network.labels:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language(F.col("text"), network)
+    return docs.filter((found["lang"] != UNKNOWN) & (found["score"] >= network.least))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that occur earlier; those left without a word go."""
-    left = drop_repeats(docs).filter((F.size("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Documents without passages that occur earlier; those left without a word go.
+
+    Texts that were null or without a word before stay.  Rows equal in id and text count as one document.
+    """
+    left = drop_repeats(docs, removed_col=REMOVED).filter((F.size(REMOVED) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns) \
         if "n_chars" in docs.columns else left.select(docs.columns)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-copies."""
+    """The document with the smallest id of each group of near-copies; null and empty texts are one group.
+
+    Of rows equal in id and text one stays.  Groups whose ids are all null have no first document and go.
+    """
     keyed, key = with_key(docs, "doc_id", "text")
     groups = near_duplicates(keyed, key)
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
@@ -40,7 +57,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which benchmark passages make up less than a twentieth."""
+    """Documents of which benchmark passages make up less than a twentieth; null and empty texts and repeats stay."""
     keyed, key = with_key(docs, "doc_id", "text")
     found = find_benchmark(keyed, read_table(spark, sf_dir, "benchmark"), key)
     tainted = found.filter(is_contaminated()).select(F.col("doc_id").alias(key)).distinct()
@@ -48,7 +65,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences for training."""
+    """Token sequences for training, with a piece for every row; null texts hold only the end token."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
