@@ -297,23 +297,19 @@ def kpis_approx(flat: DataFrame, rsd: float = 0.01) -> DataFrame:
         .alias("avg_day1_abnormal"))
 
 
-def return_coverage(windows: DataFrame, metric_events: DataFrame) -> DataFrame:
+def return_coverage(checked: DataFrame) -> DataFrame:
     """Per horizon: windows, non-NULL returns, and (company, date) pairs with and without stock.
 
-    ``metric_events`` maps ``metric_id`` to ``company_id`` and
-    ``announcement_date``.
+    ``checked`` are the metrics of a study with their returns.  Metrics of one pair share
+    their returns, so they are counted before they are expanded to windows.
     """
-    rows = windows.join(metric_events.select("metric_id", "company_id", "announcement_date"),
-                        "metric_id", "left")
-    pair = F.struct("company_id", "announcement_date")
-    return (rows.groupBy("window_days").agg(
-        F.count(F.lit(1)).alias("windows"),
-        F.count("stock_return").alias("stock_non_null"),
-        F.count("benchmark_return").alias("benchmark_non_null"),
-        F.count("abnormal_return").alias("abnormal_non_null"),
-        F.countDistinct(pair).alias("pairs"),
-        F.countDistinct(F.when(F.col("stock_return").isNotNull(), pair)).alias("pairs_with_stock"))
-        .orderBy("window_days"))
+    pairs = checked.where(F.col("reject_reason").isNull()).groupBy("company_id", "announcement_date").agg(
+        F.count("*").alias("n"), F.first("returns").alias("returns"))
+    there = lambda c: F.sum(F.when(F.col(c).isNotNull(), F.col("n")).otherwise(0))
+    return expand_returns(pairs).groupBy("window_days").agg(
+        F.sum("n").alias("windows"), there("stock_raw").alias("stock_non_null"),
+        there("bench_raw").alias("benchmark_non_null"), there("abnormal_raw").alias("abnormal_non_null"),
+        F.count("*").alias("pairs"), F.count("stock_raw").alias("pairs_with_stock")).orderBy("window_days")
 
 
 def event_signal_reaction(checked: DataFrame) -> DataFrame:

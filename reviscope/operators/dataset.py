@@ -7,10 +7,15 @@ reads it, so a job writes it once and the analytics reuse the written copy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviscope import HORIZONS
 from reviscope.functions import text as X
+from reviscope.operators.metrics import stored_values
+from reviscope.operators.windows import expand_returns, window_values
 from reviscope.sources.tables import distinct_by_id
 
 FLAT_COLUMNS = (
@@ -34,30 +39,25 @@ def conformed_companies(companies: DataFrame) -> DataFrame:
     )
 
 
-def full_dataset(companies: DataFrame, events: DataFrame, normalized: DataFrame,
-                 windows: DataFrame) -> DataFrame:
-    """Companies, their events, the accepted normalised metrics and their windows.
+def full_dataset(companies: DataFrame, events: DataFrame, accepted: DataFrame,
+                 horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Companies, their events, the accepted metrics of a study and their windows.
 
-    Inner joins from companies to events to metrics, then a left join to the
-    windows: a metric without windows keeps one row with NULL window
-    columns.  Events of unknown companies drop out.  The output is not
-    sorted; :func:`order_dataset` sorts it for display.
+    ``accepted`` metrics carry the returns of all horizons, so they are joined to their
+    event and company once and expanded to windows last.  Events of unknown companies
+    drop out.  The output is not sorted; :func:`order_dataset` sorts it for display.
     """
     comp = conformed_companies(companies).select(
         F.col("id").alias("company_id"), "ticker", F.col("name").alias("company_name"),
         "sector", "exchange", "market_cap_usd")
     ev = distinct_by_id(events).select(
-        F.col("id").alias("event_id"), "company_id", "announcement_date", "fiscal_year",
-        "fiscal_quarter", X.conform_source_type(F.col("source_type")).alias("source_type"))
-    met = normalized.select(
-        F.col("id").alias("metric_id"), "event_id", "metric_type", "prior_value", "new_value",
-        "revision_type", "pct_change", "abs_change", "unit")
-    win = windows.select("metric_id", "window_days", "stock_return", "benchmark_return",
-                         "abnormal_return", "is_positive_revision")
-    return (ev.join(comp, "company_id")
-            .join(met, "event_id")
-            .join(win, "metric_id", "left")
-            .select(*FLAT_COLUMNS))
+        F.col("id").alias("event_id"), "fiscal_year", "fiscal_quarter",
+        X.conform_source_type(F.col("source_type")).alias("source_type"))
+    met = accepted.select(F.col("id").alias("metric_id"), "event_id", "company_id", "announcement_date", "metric_type",
+                          "unit", "revision_out", "returns", *stored_values())
+    rows = expand_returns(met.join(ev, "event_id").join(comp, "company_id"), horizons)
+    named = [c for c in FLAT_COLUMNS if c in rows.columns and c != "window_days"]
+    return rows.select(*named, *window_values()).select(*FLAT_COLUMNS)
 
 
 def order_dataset(flat: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ always win, even when they disagree with the numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviscope.functions import revisions as R
@@ -74,18 +74,21 @@ def derive_revisions(metrics: DataFrame) -> DataFrame:
         F.when(pct_overflow, "pct_change_overflow").when(value_overflow, "value_overflow"))
 
 
-def stored_metrics(derived: DataFrame) -> DataFrame:
-    """The normalised metric columns, each rounded half away from zero to its declared scale."""
-    return derived.select(
-        "id", "event_id", "metric_type",
+def stored_values() -> list[Column]:
+    """Values of a normalised metric, each rounded half away from zero to its declared scale."""
+    return [
         F.col("prior_full").try_cast("decimal(20,4)").alias("prior_value"),
         F.col("new_full").try_cast("decimal(20,4)").alias("new_value"),
-        "prior_low", "prior_high", "new_low", "new_high",
         F.col("revision_out").alias("revision_type"),
         F.col("pct_full").try_cast("decimal(10,4)").alias("pct_change"),
         F.col("abs_full").try_cast("decimal(20,4)").alias("abs_change"),
-        "unit",
-    )
+    ]
+
+
+def stored_metrics(derived: DataFrame) -> DataFrame:
+    """The normalised metric columns."""
+    kept = ["id", "event_id", "metric_type", "prior_low", "prior_high", "new_low", "new_high", "unit"]
+    return derived.select(*kept, *stored_values()).select(*NORMALIZED_COLUMNS)
 
 
 def event_metrics(metrics: DataFrame, events: DataFrame) -> DataFrame:

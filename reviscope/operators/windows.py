@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviscope import CALENDAR_CAP_DAYS, DEFAULT_BENCHMARK, HORIZONS
@@ -148,28 +148,23 @@ def returns_by_pair(returns: DataFrame) -> DataFrame:
 
 
 def expand_returns(metrics: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """One row per metric and horizon from metrics that carry their pair's ``returns``."""
+    """One row per metric and horizon, with its returns, from rows that carry their pair's ``returns``."""
     days = F.explode(F.array(*[F.lit(int(w)) for w in horizons]))
     found = F.get(F.filter("returns", lambda r: r["window_days"] == F.col("window_days")), F.lit(0))
     return metrics.withColumn("window_days", days).withColumn("found", found).select(
-        "id", "revision_out", "window_days", "found.stock_raw", "found.bench_raw", "found.abnormal_raw")
+        "*", "found.stock_raw", "found.bench_raw", "found.abnormal_raw").drop("found", "returns")
 
 
-def window_rows(rows: DataFrame) -> DataFrame:
-    """Stored event-window columns from metric rows joined to their pair returns.
-
-    ``rows`` has ``id``, ``window_days``, ``revision_out`` and the unrounded ``stock_raw``, ``bench_raw`` and
-    ``abnormal_raw``.
-    """
-    return rows.select(
-        F.col("id").alias("metric_id"),
+def window_values() -> list[Column]:
+    """Stored columns of an event window from ``revision_out`` and its unrounded returns."""
+    return [
         F.col("window_days").cast("int").alias("window_days"),
         F.col("stock_raw").try_cast(RETURN_TYPE).alias("stock_return"),
         F.col("bench_raw").try_cast(RETURN_TYPE).alias("benchmark_return"),
         F.col("abnormal_raw").try_cast(RETURN_TYPE).alias("abnormal_return"),
         F.lit(None).cast(RETURN_TYPE).alias("volatility"),
         R.positive_revision(F.col("revision_out")).alias("is_positive_revision"),
-    )
+    ]
 
 
 def window_volatility(checked: DataFrame, events: DataFrame, prices: DataFrame,

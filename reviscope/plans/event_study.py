@@ -66,27 +66,26 @@ def outputs(checked: DataFrame, events: DataFrame, returns: DataFrame,
     accepted = checked.where(F.col("reject_reason").isNull())
     rejected = (checked.where(F.col("reject_reason").isNotNull())
                 .select(F.col("id").alias("metric_id"), "reject_reason"))
-    return EventStudy(checked, M.stored_metrics(accepted),
-                      W.window_rows(W.expand_returns(accepted, horizons)), rejected, events, returns)
+    windows = W.expand_returns(accepted, horizons).select(F.col("id").alias("metric_id"), *W.window_values())
+    return EventStudy(checked, M.stored_metrics(accepted), windows, rejected, events, returns)
 
 
 def study_from_tables(tables: EventTables, **params) -> EventStudy:
     return event_study(tables.metrics, tables.events, tables.prices, tables.benchmarks, **params)
 
 
-def run_counts(events: DataFrame, study_normalized: DataFrame, study_windows: DataFrame,
-               study_rejected: DataFrame) -> DataFrame:
-    """One row of run counts: events, accepted metrics, windows, rejected metrics."""
-    names = ["events", "metrics", "windows", "skipped"]
+def run_counts(events: DataFrame, checked: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """One row of run counts: events, accepted metrics, windows, rejected metrics.
 
-    def one(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n")).withColumn("name", F.lit(name))
-
-    n_events = events.select("id").where(F.col("id").isNotNull()).distinct()
-    long = (one(n_events, "events").unionByName(one(study_normalized, "metrics"))
-            .unionByName(one(study_windows, "windows")).unionByName(one(study_rejected, "skipped")))
-    wide = long.groupBy().pivot("name", names).agg(F.first("n"))
-    return wide.select(*[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+    Counted in one pass over the checked metrics; each accepted one has a window per horizon.
+    """
+    ids = events.select("id").where(F.col("id").isNotNull()).distinct()
+    accepted = F.col("reject_reason").isNull()
+    flags = ids.select(F.lit("event").alias("kind")).unionByName(
+        checked.select(F.when(accepted, "metric").otherwise("skipped").alias("kind")))
+    count = lambda kind: F.count_if(F.col("kind") == kind)
+    return flags.agg(count("event").alias("events"), count("metric").alias("metrics"),
+                     (count("metric") * len(horizons)).alias("windows"), count("skipped").alias("skipped"))
 
 
 def run_event_study(spark: SparkSession, data_dir: str, output_root: str,
@@ -94,8 +93,8 @@ def run_event_study(spark: SparkSession, data_dir: str, output_root: str,
                     cap_days: int = CALENDAR_CAP_DAYS) -> tuple[str, DataFrame]:
     """Run the study on the tables in ``data_dir`` and save it under ``output_root``.
 
-    Writes ``checked_metrics``, then from it ``normalized_metrics``, ``event_windows``, ``rejected_metrics`` and finally ``run_summary`` into a
-    new run folder.  Returns the folder and the summary as read back.
+    Writes ``checked_metrics``, then from it ``normalized_metrics``, ``rejected_metrics``,
+    ``event_windows`` and finally ``run_summary`` into a new run folder.  Returns the folder and the summary as read back.
     """
     tables = EventTables.from_dir(spark, data_dir)
     study = study_from_tables(tables, horizons=horizons, index_name=index_name,
@@ -107,14 +106,11 @@ def run_event_study(spark: SparkSession, data_dir: str, output_root: str,
     write_table(study.normalized, f"{run_dir}/normalized_metrics")
     write_table(study.rejected, f"{run_dir}/rejected_metrics")
     write_table(study.windows, f"{run_dir}/event_windows", sort_within=["metric_id", "window_days"])
-    summary = run_counts(tables.events, spark.read.parquet(f"{run_dir}/normalized_metrics"),
-                         spark.read.parquet(f"{run_dir}/event_windows"),
-                         spark.read.parquet(f"{run_dir}/rejected_metrics"))
-    write_table(summary.coalesce(1), f"{run_dir}/run_summary")
+    write_table(run_counts(tables.events, study.checked, horizons).coalesce(1), f"{run_dir}/run_summary")
     return run_dir, spark.read.parquet(f"{run_dir}/run_summary")
 
 
 def flat_dataset_from_tables(tables: EventTables, **params) -> DataFrame:
     """The flat analysis table planned directly over raw tables."""
-    study = study_from_tables(tables, **params)
-    return full_dataset(tables.companies, tables.events, study.normalized, study.windows)
+    accepted = study_from_tables(tables, **params).checked.where(F.col("reject_reason").isNull())
+    return full_dataset(tables.companies, tables.events, accepted, params.get("horizons", HORIZONS))

@@ -68,8 +68,7 @@ def event_signal_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of events, accepted metrics, windows and rejected metrics of one run."""
     t = _tables(spark, data_dir)
-    study = ES.study_from_tables(t)
-    return ES.run_counts(t.events, study.normalized, study.windows, study.rejected)
+    return ES.run_counts(t.events, ES.study_from_tables(t).checked)
 
 
 def run_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,11 +281,7 @@ def kpis_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many windows got each kind of return, per horizon."""
-    t = _tables(spark, data_dir)
-    study = ES.study_from_tables(t)
-    metric_events = study.normalized.select(F.col("id").alias("metric_id"), "event_id").join(
-        study.events, "event_id")
-    return A.return_coverage(study.windows, metric_events)
+    return A.return_coverage(ES.study_from_tables(_tables(spark, data_dir)).checked)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
