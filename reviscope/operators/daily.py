@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reviscope import CALENDAR_CAP_DAYS, DEFAULT_BENCHMARK, HORIZONS
 from reviscope.operators.asof import next_row
 from reviscope.operators.windows import announcement_pairs
+from reviscope.sources.tables import distinct_by_id
 
 PAIR = ["company_id", "announcement_date"]
 
@@ -168,3 +169,27 @@ def calendar_time_portfolio(checked: DataFrame, prices: DataFrame, first: int =
         *[F.count_if(side).alias(f"{name}_companies") for side, name in sides],
         *[F.avg(F.when(F.col(side), F.col("company_return"))).alias(f"{name}_return") for side, name in sides])
     return means.withColumn("spread", F.col("raised_return") - F.col("lowered_return"))
+
+
+def filing_time_reaction(events: DataFrame, prices: DataFrame, benchmarks: DataFrame,
+                         index_name: str = DEFAULT_BENCHMARK, close_hour: int = 16,
+                         cap_days: int = CALENDAR_CAP_DAYS) -> DataFrame:
+    """Move of each event's stock and of the index from the last close before its filing to the next.
+
+    A close is public from ``close_hour`` of its day, so a filing's first close after it is
+    that of the date on which the filing would fall if days ended at that hour.
+    """
+    days = company_days(prices, benchmarks, index_name).withColumn("base_date", F.lag("trade_date").over(_along()))
+    day_of = lambda column: F.to_date(F.col(column) + F.expr(f"INTERVAL {24 - close_hour} HOURS"))
+    filed = distinct_by_id(events).select(
+        F.col("id").alias("event_id"), "company_id", F.to_date("filing_timestamp").alias("filed"),
+        day_of("filing_timestamp").alias("first_day"))
+    row = F.struct("base_date", F.col("trade_date").alias("end_date"), F.col("company_return").alias("stock_return"),
+                   F.col("index_return").alias("benchmark_return"))
+    probes = filed.where(F.col("first_day").isNotNull()).select("company_id", "first_day").distinct()
+    found = next_row(days, "trade_date", row, probes, ["company_id"], "first_day")
+    near = (F.date_diff("filed", "base_date") <= cap_days) & (F.date_diff("end_date", "filed") <= cap_days)
+    values = ["base_date", "end_date", "stock_return", "benchmark_return"]
+    return filed.join(found, ["company_id", "first_day"], "left").select(
+        "event_id", "company_id", *[F.when(near, F.col(c)).alias(c) for c in values]).withColumn(
+        "abnormal_return", F.col("stock_return") - F.col("benchmark_return"))

@@ -21,7 +21,6 @@ DISPLAY_COLUMNS = ("ticker", "sector", "announcement_date", "metric_type", "revi
 PAGE_SIZE = 25
 COMPARISONS = {"=": operator.eq, "!=": operator.ne, "<": operator.lt, "<=": operator.le,
                ">": operator.gt, ">=": operator.ge}
-VIEWS = ("overview", "revisions", "reactions", "sectors", "data")
 
 
 def filter_report(flat: DataFrame, sectors: Sequence[str] | None = None,
@@ -151,28 +150,3 @@ def sectors_view(flat: DataFrame, window_days: int | None = None) -> DataFrame:
     heat = A.sector_heatmap(flat, w)
     return (ranked.join(heat, "sector", "left")
             .orderBy(F.col("mean_abnormal").desc_nulls_last(), F.col("sector")))
-
-
-def report(flat: DataFrame, view: str, sectors: Sequence[str] | None = None,
-           metric_type: str | None = None, window_days: int | None = None,
-           revision_type: str | None = None) -> dict[str, DataFrame]:
-    """The tables of one report view after the sector and revision filters.
-
-    Only ``None`` means "not chosen": horizon 0 is a real choice.
-    """
-    rows = filter_report(flat, sectors, revision_type)
-    if view == "overview":
-        return {"kpis": A.kpis(rows), "distribution": A.revision_distribution(rows),
-                "timeline": A.revision_timeline(rows)}
-    if view == "revisions":
-        return {"points": magnitude_points(rows, metric_type or "revenue",
-                                           1 if window_days is None else window_days),
-                "box": A.window_distribution(rows)}
-    if view == "reactions":
-        return {"box": A.window_distribution(rows, metric_type, None)}
-    if view == "sectors":
-        w = 1 if window_days is None else window_days
-        return {"ranked": A.sector_mean_return(rows, w), "heatmap": A.sector_heatmap(rows, w)}
-    if view == "data":
-        return {"rows": raw_data(rows)}
-    raise ValueError(f"unknown report view {view!r}; expected one of {VIEWS}")

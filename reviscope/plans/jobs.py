@@ -19,8 +19,10 @@ from reviscope.operators import daily as DY
 from reviscope.operators import dataset as D
 from reviscope.operators import drivers as DR
 from reviscope.operators import guidance as G
+from reviscope.operators import intervals as IV
 from reviscope.operators import metrics as M
 from reviscope.operators import quality as Q
+from reviscope.operators import regimes as RG
 from reviscope.operators import reports as RP
 from reviscope.operators import timeseries as TS
 from reviscope.operators import windows as W
@@ -137,6 +139,17 @@ def calendar_time_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return DY.calendar_time_portfolio(ES.study_from_tables(t).checked, t.prices)
 
 
+def filing_time_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The move that the news caused: from the last close before a filing to the first after it."""
+    t = _tables(spark, data_dir)
+    return DY.filing_time_reaction(t.events, t.prices, t.benchmarks)
+
+
+def guidance_regimes(spark: SparkSession, data_dir: str, penalty: float = 4.0) -> DataFrame:
+    """Stretches in which a company mostly raised, mostly cut or did neither."""
+    return RG.guidance_regimes(ES.study_from_tables(_tables(spark, data_dir)).checked, penalty)
+
+
 def guidance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which forecast stood for each company, fiscal period and metric on any date; saved."""
     t = _tables(spark, data_dir)
@@ -304,6 +317,16 @@ def reaction_drivers(spark: SparkSession, data_dir: str, window_days: int = 1) -
     return DR.reaction_drivers(stored_flat_dataset(spark, data_dir), window_days)
 
 
+def reaction_forecast_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether reactions can be forecast: errors on each year after learning from the years before."""
+    return DR.reaction_forecast_check(stored_flat_dataset(spark, data_dir))
+
+
+def sector_mean_interval(spark: SparkSession, data_dir: str, window_days: int = 1) -> DataFrame:
+    """95 % confidence interval of each sector's mean abnormal return."""
+    return IV.sector_mean_interval(stored_flat_dataset(spark, data_dir), window_days)
+
+
 # --- reports ------------------------------------------------------------------
 
 def magnitude_points(spark: SparkSession, data_dir: str, metric_type: str = "revenue",

@@ -28,7 +28,8 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 @pytest.mark.parametrize("name", [
     "event_windows", "normalize_metrics", "full_dataset", "window_volatility", "announcement_overlaps",
     "guidance_history", "revision_label_check", "company_track_record",
-    "market_model_study", "announcement_profile", "calendar_time_portfolio"])
+    "market_model_study", "announcement_profile", "calendar_time_portfolio",
+    "filing_time_reaction"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     got = getattr(jobs, name)(spark, odd).toPandas()
     expected = duck_views(odd).sql(reference_sql(name)).to_arrow_table().to_pandas()

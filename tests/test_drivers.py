@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from reviscope.operators.drivers import CATEGORIES, driver_rows, reaction_drivers
+from reviscope.operators.drivers import CATEGORIES, driver_rows, reaction_drivers, reaction_forecast_check
 from reviscope.plans.store import stored_flat_dataset
 
 
@@ -32,3 +32,20 @@ def test_drivers_equal_numpy(spark, request, table):
 
 def test_no_rows_give_no_terms(spark, sf0001):
     assert reaction_drivers(stored_flat_dataset(spark, sf0001).limit(0)).count() == 0
+
+
+def test_forecasts_learn_from_earlier_years_only(spark, sf001):
+    flat = stored_flat_dataset(spark, sf001)
+    rows = driver_rows(flat).where("announcement_date IS NOT NULL").toPandas()
+    rows["year"] = [d.year for d in rows.announcement_date]
+    want = []
+    for year in sorted(set(rows.year))[1:]:
+        old, new = rows[rows.year < year], rows[rows.year == year]
+        model = {t: c for t, (c, _) in plain_ridge(old).items()}
+        guess = [model["intercept"] + model["pct_change"] * float(r["pct_change"])
+                 + sum(model.get(f"{c}={r[c]}", 0.0) for c in CATEGORIES) for _, r in new.iterrows()]
+        y, mean = new.abnormal_return.astype(float), old.abnormal_return.astype(float).mean()
+        want.append((year, len(old), len(new), ((y - guess) ** 2).mean() ** 0.5, ((y - mean) ** 2).mean() ** 0.5))
+    got = [tuple(r) for r in reaction_forecast_check(flat).collect()]
+    assert len(got) == len(want) > 2
+    assert all(g == pytest.approx(w, rel=1e-7) for g, w in zip(got, want))
