@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviscope.llm.ngrams import WordHashes, filter_slice, in_filter, joined_slices, mixed, ngrams
+from reviscope.llm.ngrams import WordHashes, filter_slice, in_filter, joined_slices, mixed, ngrams, packed_keys, unpacked_keys
 from reviscope.llm.shared import LOWER, read_table, stored, utf8
 
 #: Characters between pieces become full stops, which no word contains.
@@ -99,9 +99,9 @@ def surviving_phrases(docs: DataFrame, threshold: int, longest: int, parts: int,
             cuts = np.searchsorted(hashes, starts)
             hashes, counts = (np.split(c.astype(np.uint32), cuts) for c in (hashes, counts))
             full = [i for i, h in enumerate(hashes) if len(h)]
-            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *(
-                pa.array([c[i].tobytes() for i in full], pa.binary()) for c in (hashes, counts))],
-                names=["part", "hashes", "counts"])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(full, pa.int32()), pa.array([packed_keys(hashes[i]) for i in full], pa.binary()),
+                pa.array([counts[i].tobytes() for i in full], pa.binary())], names=["part", "hashes", "counts"])
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(c[i].as_py() for c in batch.columns) for batch in batches for i in range(batch.num_rows))
@@ -109,7 +109,7 @@ def surviving_phrases(docs: DataFrame, threshold: int, longest: int, parts: int,
             held, mass, waiting, size_ = (np.zeros(0, np.uint32), np.zeros(0, np.int64), 0), 0, [], 0
             for _, hashes, counts in chain(some, [(part, b"", None)]):
                 if counts is not None:
-                    waiting.append((np.frombuffer(hashes, np.uint32), np.frombuffer(counts, np.uint32)))
+                    waiting.append((unpacked_keys(hashes), np.frombuffer(counts, np.uint32)))
                     mass += int(waiting[-1][1].sum(dtype=np.int64))
                     size_ += len(waiting[-1][0])
                 # Merging as much as is held each time keeps the work in proportion to the mass.
