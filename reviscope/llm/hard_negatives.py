@@ -86,7 +86,8 @@ class Anchors:
             for i in range(0, len(meets), 1024):
                 part = meets[i:i + 1024]
                 scores = products(self.vectors[part], vectors)
-                row, place = np.nonzero((scores >= floor[part].min(1)[:, None]) & (scores <= self.most[part].max(1)[:, None]))
+                row, place = np.nonzero((scores >= floor[part].min(1)[:, None])
+                                        & (scores <= self.most[part].max(1)[:, None]))
                 fits = (self.labels[part][row] == labels[place]) == self.same_label
                 fits &= self.ids[part][row] != ids[place]
                 row, place = row[fits], place[fits]

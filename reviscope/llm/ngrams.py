@@ -47,15 +47,14 @@ def part_and_key(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray
     return (upper >> np.uint64(32)).astype(np.int64), upper.astype(np.uint32)
 
 
-def packed_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys as steps from one to the next, first the low bytes of all: the high ones are mostly zero and shrink."""
-    return np.diff(keys, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+def planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as the low bytes of all, then the next bytes: those of small numbers shrink well."""
+    return numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def unpacked_keys(packed: bytes) -> np.ndarray:
-    """The keys of :func:`packed_keys`."""
-    steps = np.frombuffer(packed, np.uint8).reshape(4, -1).T
-    return np.cumsum(np.ascontiguousarray(steps).view(np.uint32)[:, 0], dtype=np.uint32)
+def from_planes(packed: bytes) -> np.ndarray:
+    """The numbers of :func:`planes`."""
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
 
 
 def filter_bits(keys: np.ndarray, turn: int, slice_bits: int) -> np.ndarray:

@@ -58,7 +58,8 @@ def well_formed(text: str) -> list[tuple[int, int, int]]:
     found = [(0, a, b) for a, b in emails(text)]
     if re.search("[0-9]", text):
         digits = lambda m: re.sub("[^0-9]", "", m[0])
-        found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(1, *m.span()) for m in IP.finditer(text)
+                  if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
         found += [(2, *m.span()) for m in CARD.finditer(text) if 13 <= len(digits(m)) <= 19 and luhn(digits(m))]
         found += [(3, *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits(m)) <= 15]
     return found

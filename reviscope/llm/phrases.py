@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviscope.llm.ngrams import WordHashes, filter_slice, in_filter, joined_slices, mixed, ngrams, packed_keys, unpacked_keys
+from reviscope.llm.ngrams import (WordHashes, filter_slice, from_planes, in_filter, joined_slices, mixed, ngrams,
+                                  planes)
 from reviscope.llm.shared import LOWER, read_table, stored, utf8
 
 #: Characters between pieces become full stops, which no word contains.
@@ -99,28 +100,31 @@ def surviving_phrases(docs: DataFrame, threshold: int, longest: int, parts: int,
             cuts = np.searchsorted(hashes, starts)
             hashes, counts = (np.split(c.astype(np.uint32), cuts) for c in (hashes, counts))
             full = [i for i, h in enumerate(hashes) if len(h)]
+            # Sorted keys are sent as steps from one to the next.
+            steps = [planes(np.diff(hashes[i], prepend=np.uint32(0))) for i in full]
             yield pa.RecordBatch.from_arrays([
-                pa.array(full, pa.int32()), pa.array([packed_keys(hashes[i]) for i in full], pa.binary()),
-                pa.array([counts[i].tobytes() for i in full], pa.binary())], names=["part", "hashes", "counts"])
+                pa.array(full, pa.int32()), pa.array(steps, pa.binary()),
+                pa.array([planes(counts[i]) for i in full], pa.binary())], names=["part", "steps", "counts"])
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(c[i].as_py() for c in batch.columns) for batch in batches for i in range(batch.num_rows))
         for part, some in groupby(rows, key=lambda row: row[0]):
             held, mass, waiting, size_ = (np.zeros(0, np.uint32), np.zeros(0, np.int64), 0), 0, [], 0
-            for _, hashes, counts in chain(some, [(part, b"", None)]):
+            for _, steps, counts in chain(some, [(part, b"", None)]):
                 if counts is not None:
-                    waiting.append((unpacked_keys(hashes), np.frombuffer(counts, np.uint32)))
+                    waiting.append((np.cumsum(from_planes(steps), dtype=np.uint32), from_planes(counts)))
                     mass += int(waiting[-1][1].sum(dtype=np.int64))
                     size_ += len(waiting[-1][0])
                 # Merging as much as is held each time keeps the work in proportion to the mass.
                 if waiting and (counts is None or size_ > max(len(held[0]), 500_000)):
-                    held = merge_summary(held, *map(np.concatenate, zip(*waiting)), 8 * mass // threshold + 1000, threshold)
+                    held = merge_summary(held, *map(np.concatenate, zip(*waiting)), 8 * mass // threshold + 1000,
+                                         threshold)
                     waiting, size_ = [], 0
             left = held[0][held[1] + held[2] >= threshold]
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([filter_slice(left, size // parts * 8)])],
-                                             names=["part", "bits"])
+            bits = filter_slice(left, size // parts * 8)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits])], names=["part", "bits"])
 
-    dealt = docs.mapInArrow(deal, "part int, hashes binary, counts binary")
+    dealt = docs.mapInArrow(deal, "part int, steps binary, counts binary")
     slices = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(sum_up, "part int, bits binary")
     return joined_slices(slices, parts, size)
 
@@ -170,13 +174,15 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     surviving phrases has at most ``filter_bytes``; where that is tight, more rare phrases are
     counted in the second pass, and the result stays the same.
     """
-    docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
+    language = F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN))
+    docs = docs.select(language.alias("lang"), F.col(text_col).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 << max(0, (total // part_bytes).bit_length())
     size = min(filter_bytes, max(parts * 64, 1 << (total // 64).bit_length()))
     frequent = surviving_phrases(docs, threshold, 1, parts, max(size, parts))
     bits = surviving_phrases(docs, threshold, longest, parts, max(size, parts), frequent)
-    counts = stored(count_phrases(docs, bits, longest, parts).where((F.col("f") >= threshold) | (F.col("size") == 0)), "phrases")
+    counted = count_phrases(docs, bits, longest, parts)
+    counts = stored(counted.where((F.col("f") >= threshold) | (F.col("size") == 0)), "phrases")
     known = counts.where("size > 0").select("lang", "phrase", "f")
     phrases = counts.where("size > 1").withColumnRenamed("f", "a")
 
@@ -189,11 +195,12 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     exact = F.expr("(2000000 * CAST(a AS DECIMAL(25, 0))) div (CAST(l AS DECIMAL(25, 0)) + r)")
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(exact.alias("score"), "k", "l", "r")).alias("cut"))
 
-    longer = phrases.where("size > 2").withColumn("short", F.explode(F.sequence(F.lit(2), F.col("size") - 1))).withColumn(
-        "start", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("short") + 1)))
+    longer = phrases.where("size > 2").withColumn("short", F.explode(F.sequence(F.lit(2), F.col("size") - 1)))
+    longer = longer.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("short") + 1)))
     around = longer.groupBy("lang", words_between(F.col("phrase"), F.col("start"), F.col("short")).alias("phrase")).agg(
         F.max("a").alias("around"))
-    covered = F.coalesce(100 * F.col("around").cast("decimal(25,0)") >= inside * F.col("a").cast("decimal(25,0)"), F.lit(False))
+    exactly = lambda c: F.col(c).cast("decimal(25,0)")
+    covered = F.coalesce(100 * exactly("around") >= inside * exactly("a"), F.lit(False))
     kept = scored.join(around, ["lang", "phrase"], "left").where(~covered)
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     top = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)

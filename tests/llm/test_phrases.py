@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reviscope.llm.ngrams import packed_keys, unpacked_keys
+from reviscope.llm.ngrams import from_planes, planes
 from reviscope.llm.phrases import collocations, merge_summary
 from tests.llm.brute import ascii_lower
 
@@ -49,10 +49,9 @@ def test_equals_plain_counting(spark, request, table, threshold, parts):
     assert sorted(map(tuple, found.collect())) == plain(rows, threshold, 500)
 
 
-@given(st.lists(st.integers(0, 2 ** 32 - 1), unique=True))
-def test_packed_keys_come_back(keys):
-    keys = np.array(sorted(keys), np.uint32)
-    assert (unpacked_keys(packed_keys(keys)) == keys).all()
+@given(st.lists(st.integers(0, 2 ** 32 - 1)))
+def test_packed_numbers_come_back(numbers):
+    assert from_planes(planes(np.array(numbers, np.uint32))).tolist() == numbers
 
 
 def test_no_rows(no_docs):
