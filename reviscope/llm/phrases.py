@@ -33,21 +33,35 @@ def tokens(text: bytes) -> list[bytes]:
     return text.translate(PIECES).replace(b".", b" . ").split()
 
 
-def by_language(batches: Iterator[pa.RecordBatch], chars: int = 4_000_000) -> Iterator[tuple[str, list[bytes]]]:
-    """Tokens of about ``chars`` bytes of text of one language at a time, a full stop after each text."""
+def by_language(batches: Iterator[pa.RecordBatch], chars: int = 6_000_000) -> Iterator[tuple[str, list[bytes]]]:
+    """Tokens of texts, a full stop after each, per language; about ``chars`` bytes of text are held at once."""
     for batch in batches:
         groups: dict[str, list[bytes]] = {}
-        held: Counter = Counter()
+        held = 0
         for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
             groups.setdefault(lang, []).extend(tokens(text))
             groups[lang].append(b".")
-            held[lang] += len(text)
-            if held[lang] > chars:
-                yield lang, groups.pop(lang)
-                held[lang] = 0
+            held += len(text)
+            if held > chars:
+                yield from groups.items()
+                groups, held = {}, 0
         yield from groups.items()
 
 
+def hashed_texts(batches: Iterator[pa.RecordBatch], words: int = 1_000_000) -> Iterator[np.ndarray]:
+    """Word hashes of texts, about ``words`` at a time, with 0 between pieces and texts."""
+    known, held, size = WordHashes(), [], 0
+    for batch in batches:
+        for lang, text in zip(batch.column(0), batch.column(1)):
+            held.append(hashed_words([*tokens((text.as_py() or "").encode()), b"."], lang.as_py(), known))
+            size += len(held[-1])
+            if size > words:
+                yield np.concatenate(held)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 def hashed_words(words: list[bytes], lang: str, known: WordHashes) -> np.ndarray:
     """Word hashes that differ between languages; 0 between pieces."""
     hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
@@ -89,10 +103,8 @@ def surviving_phrases(docs: DataFrame, threshold: int, longest: int, parts: int,
     shared = None if frequent is None else docs.sparkSession.sparkContext.broadcast(frequent)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         starts = np.arange(1, parts, dtype=np.uint64) << np.uint64(32)
-        for lang, words in by_language(batches):
-            words = hashed_words(words, lang, known)
+        for words in hashed_texts(batches):
             words = words if shared is None else without_rare(words, shared.value, parts)
             # The upper bits tell the part, the next 32 the phrase; rare collisions only let more survive.
             found = np.concatenate([h for _, _, h in ngrams(words, longest)]) >> np.uint64(33 - parts.bit_length())
