@@ -3,7 +3,8 @@
 Of each shortest run of lines with enough words, the line with the least hash is a
 fingerprint.  Two texts that share such a run therefore share a fingerprint.  Lines
 whose fingerprints occur more than once are extended to all runs around them, and
-every run but its first occurrence is deleted.
+every run but its first occurrence is deleted.  What is left goes through the same steps
+word by word, for passages that begin or end within a line.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviscope.llm.passages import fingerprints, later_runs, repeated_prints, seeded_passages, without_passages
 from reviscope.llm.shared import read_table, stored, utf8, with_key
 
 
@@ -48,12 +50,13 @@ def winnow(hashes: np.ndarray, words: list[int], least: int) -> list[int]:
 
 
 def hash_lines(docs: DataFrame, key: str, text_col: str, least: int) -> DataFrame:
-    """Hashes, places and word counts of each text's lines, and its fingerprints.
+    """Hashes, places and word counts of each text's lines, and its fingerprints of lines and of words.
 
-    Lines without words are passed over; white space around a line doesn't count.
+    Fingerprints of words come with the first and last line that they touch.  Lines without words are passed over; white space around a line doesn't count.
     """
     schema = T.StructType([docs.schema[key], *[T.StructField(n, T.ArrayType(T.LongType()))
-                                               for n in ("hashes", "places", "words", "prints")]])
+                                               for n in ("hashes", "places", "words", "prints",
+                                                         "word_prints", "from", "to")]])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -63,8 +66,9 @@ def hash_lines(docs: DataFrame, key: str, text_col: str, least: int) -> DataFram
                 lines = [(i, n, line) for i, line in enumerate(text.split(b"\n")) if (n := len(line.split()))]
                 hashes = np.array([xxh64_intdigest(line.strip()) for _, _, line in lines], np.uint64).view(np.int64)
                 words = [n for _, n, _ in lines]
-                rows.append((hashes, [i for i, _, _ in lines], words, hashes[winnow(hashes, words, least)]))
-            columns = [pa.array(c, pa.list_(pa.int64())) for c in (zip(*rows) if rows else [()] * 4)]
+                rows.append((hashes, [i for i, _, _ in lines], words, hashes[winnow(hashes, words, least)],
+                             *fingerprints(text, least)))
+            columns = [pa.array(c, pa.list_(pa.int64())) for c in (zip(*rows) if rows else [()] * 7)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
 
     return docs.select(key, text_col).mapInArrow(read, schema)
@@ -94,45 +98,53 @@ def runs_around(lines: DataFrame, key: str, least: int) -> DataFrame:
     return lines.select(key, "hashes", "places", "words", "seeds").mapInArrow(extend, schema)
 
 
-def repeated_lines(docs: DataFrame, key: str, text_col: str, least: int) -> DataFrame:
-    """For each text that repeats earlier text: ``repeats``, ranges (first, last) of its lines.
+def find_repeats(docs: DataFrame, key: str, text_col: str, least: int) -> DataFrame:
+    """For each text that repeats earlier text: ``repeats``, ranges (first, last) of its lines, or null.
 
-    Earlier is what has the smaller key, or comes first in the same text.
+    ``seeds`` are the fingerprints of words outside these lines that occur more than once, or null.
     """
     lines = stored(hash_lines(docs, key, text_col, least), "lines")
-    prints = lines.select(key, F.explode("prints").alias("print"))
-    often = prints.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1").select("print")
-    seeds = prints.join(often, "print").groupBy(key).agg(F.collect_set("print").alias("seeds"))
+    seeds = repeated_prints(lines.select(key, F.explode("prints").alias("print")), key)
     found = stored(runs_around(lines.join(seeds, key), key, least), "runs")
-    origin = found.groupBy("run").agg(F.min(F.struct(key, "first", "last")).alias("origin"), F.count("*").alias("n"))
-    later = found.join(origin.filter("n > 1"), "run")
-    here = F.col(f"origin.{key}") == F.col(key)
-    # Where a run overlaps its own first occurrence, only what lies beyond that is a repeat.
-    first = F.when(here, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first"))
-    return (later.select(key, first.alias("first"), "last").filter("first <= last")
-            .groupBy(key).agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("repeats")))
+    repeats = stored(later_runs(found, key), "repeats")
+    prints = lines.select(key, F.explode(F.arrays_zip("word_prints", "from", "to")).alias("p")).join(repeats, key, "left")
+    left = prints.filter(F.col("repeats").isNull() | ~F.exists(
+        "repeats", lambda r: (r["first"] <= F.col("p.to")) & (r["last"] >= F.col("p.from"))))
+    return repeats.join(repeated_prints(left.select(key, F.col("p.word_prints").alias("print")), key), key, "full")
 
 
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50,
                  removed_col: str = "removed_lines") -> DataFrame:
-    """``docs`` without the lines of runs of ``least`` words or more that occur earlier.
+    """``docs`` without passages of ``least`` words or more that occur earlier.
 
+    Runs of whole lines go first, with their lines.  Then passages that begin or end within
+    a line go, wherever lines break; none reaches across a place where lines were deleted.
     Documents are in the order of their ids.  All columns are kept, and
-    ``removed_col``, which must be a new name, lists the numbers of the deleted lines.  Null and short texts
-    stay as they are; rows equal in id and text count as one document.
+    ``removed_col``, which must be a new name, lists the numbers of the lines that were deleted
+    or lost words.  Null and short texts stay as they are; rows equal in id and text count as one document.
     """
     if removed_col in docs.columns:
         raise ValueError(f"the documents already have a column {removed_col}")
     keyed, key = with_key(docs, id_col, text_col)
-    repeats = f"{key} repeats"
-    joined = keyed.join(repeated_lines(keyed.select(key, text_col), key, text_col, least)
-                        .withColumnRenamed("repeats", repeats), key, "left")
-    removed = F.coalesce(F.array_distinct(F.flatten(F.transform(
-        repeats, lambda r: F.sequence(r["first"], r["last"])))), F.expr("CAST(array() AS array<bigint>)"))
+    repeats, seeds, gaps = (f"{key} {name}" for name in ("repeats", "seeds", "gaps"))
+    found = find_repeats(keyed.select(key, text_col), key, text_col, least)
+    joined = keyed.join(found.withColumnsRenamed({"repeats": repeats, "seeds": seeds}), key, "left")
+    removed = F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform(
+        repeats, lambda r: F.sequence(r["first"], r["last"]))))), F.expr("CAST(array() AS array<bigint>)"))
     cut = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.exists(
         repeats, lambda r: i.between(r["first"], r["last"]))), "\n")
-    return joined.withColumns({removed_col: removed, text_col: F.when(
-        F.col(repeats).isNull(), F.col(text_col)).otherwise(cut)}).drop(key, repeats)
+    whole = stored(joined.withColumns({removed_col: removed, text_col: F.when(
+        F.col(repeats).isNull(), F.col(text_col)).otherwise(cut)}).drop(repeats), "without-lines")
+
+    # Of the lines left, these follow deleted ones.
+    seeded = whole.filter(F.col(seeds).isNotNull()).withColumn(gaps, F.transform(removed_col, lambda line, i: line - i))
+    later = later_runs(stored(seeded_passages(seeded, key, text_col, gaps, seeds, least), "passages"), key)
+    rest = seeded.join(later.withColumnRenamed("repeats", repeats), key, "left").withColumn(
+        repeats, without_passages(F.col(text_col), F.col(gaps), F.col(repeats)))
+    rest = rest.withColumns({text_col: F.col(repeats)["text"], removed_col: F.array_sort(
+        F.array_union(removed_col, F.col(repeats)["lines"]))})
+    columns = [*docs.columns, removed_col]
+    return whole.filter(F.col(seeds).isNull()).select(columns).unionByName(rest.select(columns))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,56 @@ def test_repeated_runs_go(spark):
     assert {r.doc_id: r.text for r in cleaned.collect()} == plain_repeats(rows, 15)
 
 
+def plain_passages(texts: list[str], least: int) -> list[list[str]]:
+    """Words left of each text, by comparing every ``least`` words with all earlier ones."""
+    first, left = {}, []
+    for key, text in enumerate(texts):
+        words, gone = text.split(), set()
+        for a in range(len(words) - least + 1):
+            where = first.setdefault(tuple(words[a:a + least]), (key, a + least))
+            gone |= {i for i in range(a, a + least) if where[0] != key or i >= where[1]}
+        left.append([w for i, w in enumerate(words) if i not in gone])
+    return left
+
+
+def test_passages_within_lines_go(spark):
+    """Made-up texts that share passages with other line breaks, some of them barely too short."""
+    rng = random.Random(7)
+    shared = [[f"s{k}é{i}" for i in range(30)] for k in range(6)]
+    texts = []
+    for key in range(80):
+        words = []
+        for part in range(rng.randint(0, 5)):
+            a = rng.randint(0, 18)
+            words += [f"own{key}_{part}_{i}" for i in range(rng.randint(1, 9))]
+            words += rng.choice(shared)[a:a + rng.randint(10, 16)] * rng.choice([1, 1, 1, 3])
+        # Each line has a word of its own, so that no whole line repeats.
+        texts.append("".join(w + (f" line{key}x{i}\n" if rng.random() < 0.02 else rng.choice([" ", "  ", "\t"]))
+                             for i, w in enumerate(words)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in line_dedup.drop_repeats(docs, least=12).collect()}
+    want = plain_passages(texts, 12)
+    assert [got[i].text.split() for i in range(len(texts))] == want
+    assert [bool(got[i].removed_lines) for i in range(len(texts))] == [w != t.split() for w, t in zip(want, texts)]
+
+
+def test_passages_end_at_deleted_lines(spark):
+    """Made-up texts: deleting lines doesn't make what stood around them a passage; lines keep their numbers."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(8)) for x in "abc")
+    long = " ".join(f"p{i}" for i in range(10))
+    rows = [(1, long), (2, f"{a}\n{long}\n{b}"), (3, f"x {a} {b} y"), (4, f"{long}\n\nx {b} y\nz {a} {b} {c}")]
+    got = line_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"), least=10).orderBy("doc_id").collect()
+    assert [(r.text, r.removed_lines) for r in got] == [
+        (long, []), (f"{a}\n{b}", [1]), (rows[2][1], []), (f"\nx {b} y\nz {c}", [0, 3])]
+
+
+def test_known_passages_of_the_documents_go(spark, sf001):
+    """Pairs of documents that share 54 to 59 words within lines."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").filter("doc_id IN (39, 900, 471, 654, 85, 676)")
+    changed = line_dedup.drop_repeats(docs).filter("size(removed_lines) > 0")
+    assert sorted(r.doc_id for r in changed.collect()) == [654, 676, 900]
+
+
 def test_passages_and_clean_texts(spark):
     """Made-up texts: a long line shared by many, a short one too, and rows with nulls and repeats."""
     long, short = " ".join(f"p{i}" for i in range(51)), "a short line that many share"
