@@ -87,7 +87,7 @@ def fingerprints(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def passages(text: bytes, gaps: np.ndarray, seeds: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """Hash, first byte and last byte of each ``least`` words in a row that hold one of ``seeds``.
+    """Hash, first byte and last byte of each ``least`` words in a row whose fingerprint is one of ``seeds``.
 
     ``gaps`` are sorted numbers of lines before which text was deleted; no passage reaches across.
     """
@@ -95,10 +95,9 @@ def passages(text: bytes, gaps: np.ndarray, seeds: np.ndarray, least: int) -> tu
     n = len(words.starts) - least + 1
     if n < 1:
         return (words.starts[:0],) * 3
-    seeded = np.isin(hash_sequences(words.hashes, size).view(np.int64), seeds)
-    seen = np.concatenate([[0], np.cumsum(seeded)])
+    windows = np.lib.stride_tricks.sliding_window_view(hash_sequences(words.hashes, size), least - size + 1)
     part = np.searchsorted(gaps, words.lines, "right")
-    at = np.flatnonzero((seen[least - size + 1:] > seen[:n]) & (part[least - 1:] == part[:n]))
+    at = np.flatnonzero(np.isin(windows.min(axis=1).view(np.int64), seeds) & (part[least - 1:] == part[:n]))
     return hash_sequences(words.hashes, least)[at].view(np.int64), words.starts[at], words.ends[at + least - 1] - 1
 
 
