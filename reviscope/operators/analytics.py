@@ -286,15 +286,20 @@ def kpis(flat: DataFrame) -> DataFrame:
 
 
 def kpis_approx(flat: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Headline figures with approximate distinct counts of events and companies."""
-    raised = F.countDistinct(F.when(F.col("revision_type") == "raised", F.col("metric_id")))
-    metrics = F.countDistinct("metric_id")
-    return flat.agg(
+    """Headline figures with approximate distinct counts of events and companies.
+
+    Metrics are counted exactly, in an aggregate of their own: beside an exact distinct count,
+    every metric would carry the sketches of both approximate ones.
+    """
+    near = flat.agg(
         F.approx_count_distinct("event_id", rsd).alias("total_events"),
         F.approx_count_distinct("ticker", rsd).alias("companies"),
-        F.when(metrics == 0, F.lit(0.0)).otherwise(100.0 * raised / metrics).alias("pct_raised"),
-        _mean(F.when(F.col("window_days") == 1, F.col(X)))
-        .alias("avg_day1_abnormal"))
+        _mean(F.when(F.col("window_days") == 1, F.col(X))).alias("avg_day1_abnormal"))
+    metrics = (flat.where(F.col("metric_id").isNotNull()).groupBy("metric_id")
+               .agg(F.max(F.col("revision_type") == "raised").alias("raised")))
+    share = metrics.agg(F.when(F.count(F.lit(1)) == 0, F.lit(0.0))
+                        .otherwise(100.0 * F.count_if("raised") / F.count(F.lit(1))).alias("pct_raised"))
+    return _one_row_join(near, share).select("total_events", "companies", "pct_raised", "avg_day1_abnormal")
 
 
 def return_coverage(checked: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from reviscope.plans import jobs
@@ -46,6 +48,11 @@ def test_day_limit_runs_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_approximate_counts_keep_no_sketch_per_metric(spark, sf0001):
+    text = plan_text(jobs.kpis_approx(spark, sf0001))
+    assert set(re.findall(r"keys=\[([^\]]*)\], functions=\[[^\n]*approx_count_distinct", text)) == {""}
+
+
 def test_windows_need_no_documents_or_companies(spark, sf0001, tmp_path):
     for name in ("guidance_events", "guidance_metrics", "price_history", "benchmark_history"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
