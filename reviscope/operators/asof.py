@@ -12,15 +12,15 @@ every later row of its entity.  The plan here never puts one entity's whole
 series into a single task, even when one issuer holds a large share of all
 rows:
 
-1. Per (entity, date), count the rows and keep the first id and its value.
-   This is a partial (map-side) aggregate, so a day with many rows ships one
-   row per map task.
+1. Rows are dealt out by (entity, date) and sorted by id there.  One sort finds
+   repeated rows, the number of rows of each day and its first one, without
+   a hash table of all ids.
 2. A running sum of the day counts gives each day's starting position.  The
    window over an entity sees one row per trading day, which the calendar
    bounds whatever the data volume.
 3. Only the first ``max(horizons) + 1`` rows of a day can ever be an end row,
    because the end sits at most that many places past the first row of the
-   anchor day.  A ``row_number() <= k`` filter is planned as a
+   anchor day.  A ``dense_rank() <= k`` filter is planned as a
    ``WindowGroupLimit`` on both sides of the shuffle.  Those rows get their
    absolute position.
 4. The anchor is found by uniting days and probes and carrying the nearest
@@ -38,6 +38,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def day_rows(series: DataFrame, keys: Sequence[str], date_col: str = "trade_date",
+             id_col: str = "id", depth: int | None = None) -> DataFrame:
+    """The rows of a series, one per id, with their place ``k`` (from 1) in the id order of their day.
+
+    Rows that share an id are copies, so they lie in the same day, next to each other.
+    With ``depth``, only the first so many rows of each day.
+    """
+    in_day = Window.partitionBy(*keys, date_col).orderBy(id_col)
+    placed = series.withColumn("k", F.dense_rank().over(in_day))
+    if depth is not None:
+        placed = placed.where(F.col("k") <= depth)
+    return (placed.withColumn("_before", F.lag("k", 1, 0).over(in_day))
+            .where(F.col("_before") != F.col("k")).drop("_before"))
+
+
 def series_days(series: DataFrame, keys: Sequence[str], date_col: str = "trade_date",
                 id_col: str = "id", value_col: str = "close") -> DataFrame:
     """One row per (entity, date): row count, first id and value, and starting position.
@@ -45,11 +60,10 @@ def series_days(series: DataFrame, keys: Sequence[str], date_col: str = "trade_d
     ``start_pos`` is the zero-based position of the day's first row in the
     entity's (date, id) order.
     """
-    days = series.groupBy(*keys, date_col).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min(id_col).alias("first_id"),
-        F.min_by(value_col, id_col).alias("first_value"),
-    )
+    days = (day_rows(series.select(*keys, date_col, id_col, value_col), keys, date_col, id_col)
+            .withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys, date_col)))
+            .where(F.col("k") == 1)
+            .select(*keys, date_col, "n_rows", F.col(id_col).alias("first_id"), F.col(value_col).alias("first_value")))
     before = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)
     return days.withColumn("start_pos", F.coalesce(F.sum("n_rows").over(before), F.lit(0)))
 
@@ -58,10 +72,7 @@ def series_heads(series: DataFrame, days: DataFrame, keys: Sequence[str], depth:
                  date_col: str = "trade_date", id_col: str = "id",
                  value_col: str = "close") -> DataFrame:
     """The first ``depth`` rows of every (entity, date), with their absolute position."""
-    in_day = Window.partitionBy(*keys, date_col).orderBy(id_col)
-    heads = (series.select(*keys, date_col, id_col, value_col)
-             .withColumn("k", F.row_number().over(in_day))
-             .where(F.col("k") <= depth))
+    heads = day_rows(series.select(*keys, date_col, id_col, value_col), keys, date_col, id_col, depth)
     return (heads.join(days.select(*keys, date_col, "start_pos"), [*keys, date_col])
             .select(*keys,
                     (F.col("start_pos") + F.col("k") - 1).alias("pos"),
@@ -108,7 +119,7 @@ def forward_offsets(series: DataFrame, probes: DataFrame, keys: Sequence[str], p
                     value_col: str = "close") -> DataFrame:
     """Anchor and end rows for every probe and horizon.
 
-    ``series`` must hold one row per id.  ``probes`` holds distinct
+    Repeated rows of ``series`` count once.  ``probes`` holds distinct
     (keys, probe date) rows with non-NULL dates.  The result has one row per
     probe and horizon: the keys, the probe date, ``window_days``, the anchor
     columns of :func:`asof_anchor` and ``end_date``, ``end_id``,

@@ -48,6 +48,11 @@ def test_day_limit_runs_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+@pytest.mark.parametrize("name", ["asof_price"])
+def test_no_hash_table_of_all_price_ids(spark, sf0001, name):
+    assert "Aggregate(keys=[id#" not in plan_text(getattr(jobs, name)(spark, sf0001))
+
+
 def test_approximate_counts_keep_no_sketch_per_metric(spark, sf0001):
     text = plan_text(jobs.kpis_approx(spark, sf0001))
     assert set(re.findall(r"keys=\[([^\]]*)\], functions=\[[^\n]*approx_count_distinct", text)) == {""}

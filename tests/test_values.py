@@ -56,6 +56,12 @@ def _returns(spark, prices, events, index=None, horizons=(0, 1, 3, 5, 20)):
     return {r["window_days"]: r for r in rows}
 
 
+def test_repeated_bars_of_a_day_count_once(spark):
+    first, second, third = (1, 1, day(2), D(100)), (2, 1, day(2), D(110)), (3, 1, day(3), D(120))
+    got = _returns(spark, [second, first, first, third, second, first], [(1, 1, day(2))], horizons=(0, 1, 2, 3))
+    assert [got[w]["stock_raw"] for w in range(4)] == [0, 10, 20, None]
+
+
 def test_stock_return_basic_and_too_few_rows(spark):
     got = _returns(spark, [(1, 1, day(2), D(100)), (2, 1, day(3), D(110))], [(1, 1, day(2))])
     assert got[1]["stock_raw"] == D(10)
