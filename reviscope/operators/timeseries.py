@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviscope.operators.asof import day_rows
 from reviscope.sources.tables import distinct_by_id
 
 
@@ -46,12 +47,14 @@ def compound_index(benchmarks: DataFrame, base: float = 450.0) -> DataFrame:
 
 def duplicate_trade_dates(prices: DataFrame) -> DataFrame:
     """Company days with more than one distinct bar, with the spread of their closes."""
-    return (distinct_by_id(prices.select("id", "company_id", "trade_date", "close"))
-            .groupBy("company_id", "trade_date")
+    day = ["company_id", "trade_date"]
+    rows = day_rows(prices.select("id", *day, "close"), ["company_id"])
+    # Most days have one bar; only the others are kept for the aggregate.
+    several = rows.withColumn("_bars", F.max("k").over(Window.partitionBy(*day))).where(F.col("_bars") > 1)
+    return (several.groupBy(*day)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.min("close").alias("min_close"),
                  F.max("close").alias("max_close"), F.min("id").alias("first_id"),
-                 F.max("id").alias("last_id"))
-            .where(F.col("n_rows") > 1))
+                 F.max("id").alias("last_id")))
 
 
 def price_gaps(prices: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def test_day_limit_runs_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-@pytest.mark.parametrize("name", ["asof_price"])
+@pytest.mark.parametrize("name", ["asof_price", "duplicate_trade_dates"])
 def test_no_hash_table_of_all_price_ids(spark, sf0001, name):
     assert "Aggregate(keys=[id#" not in plan_text(getattr(jobs, name)(spark, sf0001))
 
