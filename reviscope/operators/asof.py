@@ -12,21 +12,16 @@ every later row of its entity.  The plan here never puts one entity's whole
 series into a single task, even when one issuer holds a large share of all
 rows:
 
-1. Rows are dealt out by (entity, date) and sorted by id there.  One sort finds
-   repeated rows, the number of rows of each day and its first one, without
-   a hash table of all ids.
-2. A running sum of the day counts gives each day's starting position.  The
-   window over an entity sees one row per trading day, which the calendar
-   bounds whatever the data volume.
-3. Only the first ``max(horizons) + 1`` rows of a day can ever be an end row,
-   because the end sits at most that many places past the first row of the
-   anchor day.  A ``dense_rank() <= k`` filter is planned as a
-   ``WindowGroupLimit`` on both sides of the shuffle.  Those rows get their
-   absolute position.
-4. The anchor is found by uniting days and probes and carrying the nearest
-   later day backwards: ``last(ignorenulls)`` over a running frame in
-   descending date order.
-5. The end row is an equi-join on (entity, anchor position + w).
+1. Rows are dealt out by (entity, date) and sorted by id there, which finds
+   repeated rows.  Only the first ``max(horizons) + 1`` rows of a day are kept:
+   an end row lies at most that many places past the first row of its day, and
+   a day that loses rows is never passed over.  A ``dense_rank() <= k`` filter is
+   planned as a ``WindowGroupLimit`` on both sides of the shuffle.
+2. These rows and the probes are dealt out by entity and sorted by date, a
+   probe before the rows of its day.  The anchor is the next row after the probe,
+   and each end row is the one ``w`` places further; other probes are skipped.
+   An entity has a few rows per trading day here, which the calendar bounds
+   whatever the data volume.
 """
 
 from __future__ import annotations
@@ -53,34 +48,6 @@ def day_rows(series: DataFrame, keys: Sequence[str], date_col: str = "trade_date
             .where(F.col("_before") != F.col("k")).drop("_before"))
 
 
-def series_days(series: DataFrame, keys: Sequence[str], date_col: str = "trade_date",
-                id_col: str = "id", value_col: str = "close") -> DataFrame:
-    """One row per (entity, date): row count, first id and value, and starting position.
-
-    ``start_pos`` is the zero-based position of the day's first row in the
-    entity's (date, id) order.
-    """
-    days = (day_rows(series.select(*keys, date_col, id_col, value_col), keys, date_col, id_col)
-            .withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys, date_col)))
-            .where(F.col("k") == 1)
-            .select(*keys, date_col, "n_rows", F.col(id_col).alias("first_id"), F.col(value_col).alias("first_value")))
-    before = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)
-    return days.withColumn("start_pos", F.coalesce(F.sum("n_rows").over(before), F.lit(0)))
-
-
-def series_heads(series: DataFrame, days: DataFrame, keys: Sequence[str], depth: int,
-                 date_col: str = "trade_date", id_col: str = "id",
-                 value_col: str = "close") -> DataFrame:
-    """The first ``depth`` rows of every (entity, date), with their absolute position."""
-    heads = day_rows(series.select(*keys, date_col, id_col, value_col), keys, date_col, id_col, depth)
-    return (heads.join(days.select(*keys, date_col, "start_pos"), [*keys, date_col])
-            .select(*keys,
-                    (F.col("start_pos") + F.col("k") - 1).alias("pos"),
-                    F.col(date_col).alias("end_date"),
-                    F.col(id_col).alias("end_id"),
-                    F.col(value_col).alias("end_value")))
-
-
 def next_row(rows: DataFrame, at_col: str, found: Column, probes: DataFrame, keys: Sequence[str],
              probe_col: str) -> DataFrame:
     """Probes with the fields of ``found`` from their entity's first row dated on or after the probe date.
@@ -102,18 +69,6 @@ def next_row(rows: DataFrame, at_col: str, found: Column, probes: DataFrame, key
             .select(*keys, F.col("_at").alias(probe_col), "_found.*"))
 
 
-def asof_anchor(days: DataFrame, probes: DataFrame, keys: Sequence[str], probe_col: str,
-                date_col: str = "trade_date") -> DataFrame:
-    """Probes with the first series day on or after the probe date.
-
-    Adds ``anchor_date``, ``anchor_id``, ``anchor_value`` and ``anchor_pos``;
-    all NULL when the entity has no such day.  Probe rows must be distinct.
-    """
-    anchor = F.struct(F.col(date_col).alias("anchor_date"), F.col("first_id").alias("anchor_id"),
-                      F.col("first_value").alias("anchor_value"), F.col("start_pos").alias("anchor_pos"))
-    return next_row(days, date_col, anchor, probes, keys, probe_col)
-
-
 def forward_offsets(series: DataFrame, probes: DataFrame, keys: Sequence[str], probe_col: str,
                     horizons: Sequence[int], date_col: str = "trade_date", id_col: str = "id",
                     value_col: str = "close") -> DataFrame:
@@ -121,17 +76,30 @@ def forward_offsets(series: DataFrame, probes: DataFrame, keys: Sequence[str], p
 
     Repeated rows of ``series`` count once.  ``probes`` holds distinct
     (keys, probe date) rows with non-NULL dates.  The result has one row per
-    probe and horizon: the keys, the probe date, ``window_days``, the anchor
-    columns of :func:`asof_anchor` and ``end_date``, ``end_id``,
-    ``end_value`` (NULL when the series ends too early).
+    probe and horizon: the keys, the probe date, ``anchor_date``, ``anchor_id``,
+    ``anchor_value``, ``window_days``, ``end_date``, ``end_id`` and ``end_value``
+    (NULL when the series ends too early).
     """
-    days = series_days(series, keys, date_col, id_col, value_col)
-    heads = series_heads(series, days, keys, max(horizons) + 1, date_col, id_col, value_col)
-    anchors = asof_anchor(days, probes, keys, probe_col, date_col)
-    horizon_array = F.array(*[F.lit(int(w)) for w in horizons])
-    targets = (anchors.withColumn("window_days", F.explode(horizon_array))
-               .withColumn("pos", F.col("anchor_pos") + F.col("window_days")))
-    return targets.join(heads, [*keys, "pos"], "left").drop("pos")
+    rows = day_rows(series.select(*keys, date_col, id_col, value_col), keys, date_col, id_col, max(horizons) + 1)
+    # The id comes first, so that rows of a day are in its order; probes have no row and sort before them.
+    row = F.struct(F.col(id_col).alias("id"), F.col(date_col).alias("date"), F.col(value_col).alias("value"))
+    dated = rows.select(*keys, F.col(date_col).alias("_at"), row.alias("_row"))
+    probe_rows = probes.select(*keys, F.col(probe_col).alias("_at"),
+                               F.lit(None).cast(dated.schema["_row"].dataType).alias("_row"))
+    entity = ", ".join(f"`{key}`" for key in keys)
+
+    def later(places: int) -> Column:
+        return F.expr(f"lead(_row, {places + 1}) IGNORE NULLS OVER (PARTITION BY {entity} ORDER BY _at, _row)")
+
+    found = (dated.unionByName(probe_rows)
+             .select("*", later(0).alias("_anchor"), *[later(int(w)).alias(f"_end_{w}") for w in horizons])
+             .where(F.col("_row").isNull()))
+    ends = F.array(*[F.struct(F.lit(int(w)).alias("window_days"), *_fields(f"_end_{w}", "end")) for w in horizons])
+    return found.select(*keys, F.col("_at").alias(probe_col), *_fields("_anchor", "anchor"), F.inline(ends))
+
+
+def _fields(row: str, name: str) -> list[Column]:
+    return [F.col(f"{row}.{field}").alias(f"{name}_{field}") for field in ("date", "id", "value")]
 
 
 def percent_return(start: Column, end: Column) -> Column:

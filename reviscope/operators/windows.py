@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reviscope import CALENDAR_CAP_DAYS, DEFAULT_BENCHMARK, HORIZONS
 from reviscope.functions import revisions as R
-from reviscope.operators.asof import asof_anchor, forward_offsets, percent_return, series_days
+from reviscope.operators.asof import forward_offsets, percent_return
 from reviscope.sources.tables import distinct_by_id
 
 RETURN_TYPE = "decimal(10,6)"
@@ -50,8 +50,7 @@ def _date_probes(events: DataFrame, index_name: str) -> DataFrame:
 
 def asof_price(events: DataFrame, prices: DataFrame) -> DataFrame:
     """For each (company, announcement date), the first price bar on or after the date."""
-    days = series_days(_price_series(prices), ["company_id"])
-    found = asof_anchor(days, announcement_pairs(events), ["company_id"], "announcement_date")
+    found = forward_offsets(_price_series(prices), announcement_pairs(events), ["company_id"], "announcement_date", [0])
     return found.select("company_id", "announcement_date", "anchor_id", "anchor_date",
                         F.col("anchor_value").alias("anchor_close"))
 
@@ -59,9 +58,8 @@ def asof_price(events: DataFrame, prices: DataFrame) -> DataFrame:
 def asof_benchmark(events: DataFrame, benchmarks: DataFrame,
                    index_name: str = DEFAULT_BENCHMARK) -> DataFrame:
     """For each announcement date, the first row of the index on or after it."""
-    days = series_days(_index_series(benchmarks, index_name), ["index_name"])
-    found = asof_anchor(days, _date_probes(events, index_name), ["index_name"],
-                        "announcement_date")
+    found = forward_offsets(_index_series(benchmarks, index_name), _date_probes(events, index_name),
+                            ["index_name"], "announcement_date", [0])
     return found.select("announcement_date", F.col("anchor_id").alias("bench_id"),
                         F.col("anchor_date").alias("bench_date"),
                         F.col("anchor_value").alias("bench_close"))

@@ -53,6 +53,12 @@ def test_no_hash_table_of_all_price_ids(spark, sf0001, name):
     assert "Aggregate(keys=[id#" not in plan_text(getattr(jobs, name)(spark, sf0001))
 
 
+@pytest.mark.parametrize("name", ["stock_return", "event_window_inputs_digest"])
+def test_price_rows_are_read_and_dealt_out_once(spark, sf0001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    assert len(re.findall(r"FileScan [^\n]*price_history\.parquet", text)) == 1
+
+
 def test_approximate_counts_keep_no_sketch_per_metric(spark, sf0001):
     text = plan_text(jobs.kpis_approx(spark, sf0001))
     assert set(re.findall(r"keys=\[([^\]]*)\], functions=\[[^\n]*approx_count_distinct", text)) == {""}

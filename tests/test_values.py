@@ -62,6 +62,24 @@ def test_repeated_bars_of_a_day_count_once(spark):
     assert [got[w]["stock_raw"] for w in range(4)] == [0, 10, 20, None]
 
 
+def test_windows_pass_other_announcements_and_crowded_days(spark):
+    days = [2] * 2 + [3] * 30 + [5] + [7] * 3
+    prices = [(i, 1, day(d), D(100 + i)) for i, d in enumerate(days)]
+    p = spark.createDataFrame(prices, "id long, company_id long, trade_date date, close decimal(12,4)")
+    e = spark.createDataFrame([(n, 1, day(n)) for n in range(1, 9)],
+                              "id long, company_id long, announcement_date date")
+    got = {(r["announcement_date"].day, r["window_days"]): r["end_date"] and (r["end_date"].day, r["stock_raw"])
+           for r in W.stock_returns_raw(e, p, horizons=(1, 3, 20)).collect()}
+    for n in range(1, 9):
+        start = next((i for i, d in enumerate(days) if d >= n), len(days))
+        for w in (1, 3, 20):
+            end = start + w
+            change = D(w) * 100 / (100 + start)
+            found = got[n, w]
+            assert (found is None) == (end >= len(days)), (n, w)
+            assert found is None or (found[0] == days[end] and abs(found[1] - change) < D("0.00001")), (n, w)
+
+
 def test_stock_return_basic_and_too_few_rows(spark):
     got = _returns(spark, [(1, 1, day(2), D(100)), (2, 1, day(3), D(110))], [(1, 1, day(2))])
     assert got[1]["stock_raw"] == D(10)
