@@ -1,21 +1,22 @@
-"""Phrases whose words occur together far more often than apart, found in two passes.
-
-The first pass hashes every phrase, but for those that hold a rare word, and deals the
-hashes out over parts.  Each part is summed up by Misra-Gries summaries, which merge
-in any order.  A summary may hold more counters than its mass divided by the
-threshold, and what it takes off all counters together stays below the threshold.  No
-phrase that reaches the threshold can therefore be lost.  The second pass counts the
-survivors exactly, as text.
+"""Phrases whose words occur together far more often than apart, found in a few passes.
+
+The first passes hash words, then pairs of words, then longer phrases, each without those that
+hold a rare word or pair, and deal the hashes out over parts.  Each part is summed up by
+Misra-Gries summaries, which merge in any order.  A summary may hold more counters than its
+mass divided by the threshold, and what it takes off all counters together stays below the
+threshold.  No phrase that reaches the threshold can therefore be lost.  The last pass counts
+the survivors exactly, as text.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,38 +29,33 @@ PIECES = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else LOWER[b] for b in range(256
 UNKNOWN = "und"
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Lower-case words of a text, with a full stop between pieces."""
-    return text.translate(PIECES).replace(b".", b" . ").split()
+def numbered_words(text: bytes) -> tuple[np.ndarray, list[bytes]]:
+    """For each lower-case word of a text its place in the list of different words, with full stops between pieces."""
+    spaced = text.translate(PIECES).replace(b".", b" . ").strip()
+    found = pc.ascii_split_whitespace(pa.array([spaced], pa.large_string())).flatten().dictionary_encode()
+    return found.indices.to_numpy(), found.dictionary.cast(pa.large_binary()).to_pylist()
 
 
-def by_language(batches: Iterator[pa.RecordBatch], chars: int = 6_000_000) -> Iterator[tuple[str, list[bytes]]]:
-    """Tokens of texts, a full stop after each, per language; about ``chars`` bytes of text are held at once."""
+def by_language(batches: Iterator[pa.RecordBatch], chars: int = 6_000_000) -> Iterator[dict[str, bytes]]:
+    """Texts of each language, a full stop after each; about ``chars`` bytes of text are held at once."""
+    groups, held = defaultdict(list), 0
     for batch in batches:
-        groups: dict[str, list[bytes]] = {}
-        held = 0
         for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-            groups.setdefault(lang, []).extend(tokens(text))
-            groups[lang].append(b".")
+            groups[lang] += text, b"."
             held += len(text)
             if held > chars:
-                yield from groups.items()
-                groups, held = {}, 0
-        yield from groups.items()
+                yield {lang: b"".join(texts) for lang, texts in groups.items()}
+                groups, held = defaultdict(list), 0
+    if groups:
+        yield {lang: b"".join(texts) for lang, texts in groups.items()}
 
 
-def hashed_texts(batches: Iterator[pa.RecordBatch], words: int = 1_000_000) -> Iterator[np.ndarray]:
-    """Word hashes of texts, about ``words`` at a time, with 0 between pieces and texts."""
-    known, held, size = WordHashes(), [], 0
-    for batch in batches:
-        for lang, text in zip(batch.column(0), batch.column(1)):
-            held.append(hashed_words([*tokens((text.as_py() or "").encode()), b"."], lang.as_py(), known))
-            size += len(held[-1])
-            if size > words:
-                yield np.concatenate(held)
-                held, size = [], 0
-    if held:
-        yield np.concatenate(held)
+def hashed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Word hashes of many texts at a time, with 0 between pieces and texts."""
+    known = WordHashes()
+    for texts in by_language(batches):
+        numbered = ((lang, *numbered_words(text)) for lang, text in texts.items())
+        yield np.concatenate([hashed_words(words, lang, known)[ids] for lang, ids, words in numbered])
 
 
 def hashed_words(words: list[bytes], lang: str, known: WordHashes) -> np.ndarray:
@@ -93,12 +89,21 @@ def without_rare(words: np.ndarray, bits: np.ndarray, parts: int) -> np.ndarray:
     return kept
 
 
-def surviving_phrases(docs: DataFrame, threshold: int, longest: int, parts: int, size: int,
+def without_rare_pairs(words: np.ndarray, bits: np.ndarray, parts: int) -> np.ndarray:
+    """Word hashes with a 0 put between neighbours whose pair the filter doesn't hold."""
+    _, (_, places, pairs) = ngrams(words, 2)
+    apart = np.ones(len(words), bool)
+    apart[places[in_filter(pairs, bits, parts)]] = False
+    return np.insert(words, np.flatnonzero(apart) + 1, 0)
+
+
+def surviving_phrases(docs: DataFrame, threshold: int, shortest: int, longest: int, parts: int, size: int,
                       frequent: np.ndarray | None = None) -> np.ndarray:
     """Filter of ``size`` bytes with every phrase that may reach ``threshold``; each part makes its slice.
 
-    ``docs`` has a language and a text; ``parts`` is a power of two.  ``frequent`` is the
-    filter of single words: phrases with another word can't reach the threshold.
+    ``docs`` has a language and a text; ``parts`` is a power of two.  Phrases have ``shortest`` to
+    ``longest`` words.  ``frequent`` is the filter of single words, and of pairs if phrases are
+    longer: phrases with another word or pair can't reach the threshold.
     """
     shared = None if frequent is None else docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -106,9 +111,10 @@ def surviving_phrases(docs: DataFrame, threshold: int, longest: int, parts: int,
         starts = np.arange(1, parts, dtype=np.uint64) << np.uint64(32)
         for words in hashed_texts(batches):
             words = words if shared is None else without_rare(words, shared.value, parts)
+            words = words if shortest < 3 else without_rare_pairs(words, shared.value, parts)
             # The upper bits tell the part, the next 32 the phrase; rare collisions only let more survive.
-            found = np.concatenate([h for _, _, h in ngrams(words, longest)]) >> np.uint64(33 - parts.bit_length())
-            hashes, counts = np.unique(found, return_counts=True)
+            found = np.concatenate([h for n, _, h in ngrams(words, longest) if n >= shortest])
+            hashes, counts = np.unique(found >> np.uint64(33 - parts.bit_length()), return_counts=True)
             cuts = np.searchsorted(hashes, starts)
             hashes, counts = (np.split(c.astype(np.uint32), cuts) for c in (hashes, counts))
             full = [i for i, h in enumerate(hashes) if len(h)]
@@ -141,6 +147,26 @@ def surviving_phrases(docs: DataFrame, threshold: int, longest: int, parts: int,
     return joined_slices(slices, parts, size)
 
 
+def distinct_phrases(ids: np.ndarray, words: list[bytes], hashes: np.ndarray, bits: np.ndarray, longest: int,
+                     parts: int) -> Iterator[tuple[int, dict[bytes, int]]]:
+    """For each length, how often each phrase in the filter occurs.
+
+    ``ids`` are the places in ``words`` of the words of a text, and ``hashes`` their hashes.
+    A phrase is told by the number of its start, itself a phrase one word shorter, and that of its last
+    word.  A phrase whose start isn't in the filter can't reach the threshold and is left out.
+    """
+    start = np.zeros(len(ids), np.int64)
+    for size, places, found in ngrams(without_rare(hashes, bits, parts), longest):
+        held = start[places] >= 0
+        places = places[held][in_filter(found[held], bits, parts)]
+        _, first, number, times = np.unique(start[places] << 32 | ids[places + size - 1], return_index=True,
+                                            return_inverse=True, return_counts=True)
+        start = np.full(len(ids), -1)
+        start[places] = number
+        spelt = ids[places[first][:, None] + np.arange(size)].tolist()
+        yield size, {b" ".join([words[i] for i in phrase]): n for phrase, n in zip(spelt, times.tolist())}
+
+
 def count_phrases(docs: DataFrame, bits: np.ndarray, longest: int, parts: int) -> DataFrame:
     """Exact counts per language of the phrases in the filter, and of all its words as the empty phrase."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
@@ -153,12 +179,12 @@ def count_phrases(docs: DataFrame, bits: np.ndarray, longest: int, parts: int) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for lang, words in by_language(batches):
-            hashes = hashed_words(words, lang, known)
+        for lang, text in chain.from_iterable(texts.items() for texts in by_language(batches)):
+            ids, words = numbered_words(text)
+            hashes = hashed_words(words, lang, known)[ids]
             yield batch_of(lang, 0, {b"": np.count_nonzero(hashes)})
-            for size, places, found in ngrams(without_rare(hashes, shared.value, parts), longest):
-                kept = places[in_filter(found, shared.value, parts)].tolist()
-                yield batch_of(lang, size, Counter(b" ".join(words[i:i + size]) for i in kept))
+            for size, found in distinct_phrases(ids, words, hashes, shared.value, longest, parts):
+                yield batch_of(lang, size, found)
 
     return docs.mapInArrow(count, "lang string, size int, phrase string, f long").groupBy(
         "lang", "size", "phrase").agg(F.sum("f").alias("f"))
@@ -184,15 +210,17 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     Null texts count as empty, a null language as ``und``, and repeated rows as often
     as they occur.  Ties go to the more frequent phrase, then to byte order.  The filter of
     surviving phrases has at most ``filter_bytes``; where that is tight, more rare phrases are
-    counted in the second pass, and the result stays the same.
+    counted in the last pass, and the result stays the same.
     """
     language = F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN))
     docs = docs.select(language.alias("lang"), F.col(text_col).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 << max(0, (total // part_bytes).bit_length())
     size = min(filter_bytes, max(parts * 64, 1 << (total // 64).bit_length()))
-    frequent = surviving_phrases(docs, threshold, 1, parts, max(size, parts))
-    bits = surviving_phrases(docs, threshold, longest, parts, max(size, parts), frequent)
+    bits = surviving_phrases(docs, threshold, 1, 1, parts, max(size, parts))
+    for shortest, most in ((2, 2), (3, longest)):
+        if shortest <= most:
+            bits = bits | surviving_phrases(docs, threshold, shortest, most, parts, max(size, parts), bits)
     counted = count_phrases(docs, bits, longest, parts)
     counts = stored(counted.where((F.col("f") >= threshold) | (F.col("size") == 0)), "phrases")
     known = counts.where("size > 0").select("lang", "phrase", "f")

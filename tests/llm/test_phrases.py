@@ -10,8 +10,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reviscope.llm.ngrams import from_planes, planes
-from reviscope.llm.phrases import collocations, merge_summary
+from reviscope.llm.ngrams import filter_slice, from_planes, ngrams, part_and_key, planes
+from reviscope.llm.phrases import collocations, merge_summary, without_rare_pairs
 from tests.llm.brute import ascii_lower
 
 
@@ -54,6 +54,16 @@ def test_packed_numbers_come_back(numbers):
     assert from_planes(planes(np.array(numbers, np.uint32))).tolist() == numbers
 
 
+def test_longer_phrases_are_sent_only_if_their_pairs_are_frequent():
+    a, b, c, d = words = np.array([11, 22, 33, 44], np.uint64)
+    text = np.array([a, b, c, d, 0, b, c, d, a], np.uint64)
+    pairs = dict(zip("ab bc cd bc cd da".split(), list(ngrams(text, 2))[1][2]))
+    keys = part_and_key(np.array([pairs["bc"], pairs["cd"]]), 1)[1]
+    left = without_rare_pairs(text, np.frombuffer(filter_slice(keys, 1 << 16), np.uint8), 1)
+    whole = list(ngrams(words[1:], 3))[2][2].tolist()
+    assert [h.tolist() for _, _, h in ngrams(left, 4)][2:] == [whole * 2, []]
+
+
 def test_no_rows(no_docs):
     assert collocations(no_docs).count() == 0
 
