@@ -200,21 +200,21 @@ def announcement_overlaps(returns: DataFrame, cap_days: int = CALENDAR_CAP_DAYS)
     key = ["company_id", "window_days"]
     whole = F.coalesce(F.col("end_date") <= F.date_add("announcement_date", F.col("window_days") + cap_days),
                        F.lit(False))
-    ends = F.array(F.struct(F.unix_date("announcement_date").alias("day"), F.lit(1).alias("starts"),
+    counts = whole.cast("int")
+    ends = F.array(F.struct(F.unix_date("announcement_date").alias("day"), counts.alias("starts"),
                             F.lit(0).alias("ends")),
-                   F.struct(F.unix_date("end_date").alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))
-    points = returns.where(whole).select(*key, "announcement_date", F.inline(ends))
+                   F.struct(F.unix_date("end_date").alias("day"), F.lit(0).alias("starts"), counts.alias("ends")))
+    # Dealt out anew, so that no task sorts prices and windows at once.
+    points = returns.select(*key, "announcement_date", "end_date", F.inline(ends)).repartition(*key)
     by_day = Window.partitionBy(*key).orderBy("day")
     counted = points.select(
-        *key, "announcement_date",
+        *key, "announcement_date", "end_date",
         F.when(F.col("ends") == 1, F.sum("starts").over(by_day.rangeBetween(Window.unboundedPreceding, 0)))
         .alias("begun"),
         F.when(F.col("starts") == 1, F.coalesce(
             F.sum("ends").over(by_day.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("over"))
-    found = counted.groupBy(*key, "announcement_date").agg(
-        (F.max("begun") - F.max("over") - 1).alias("overlapping"))
-    return returns.join(found, [*key, "announcement_date"], "left").select(
-        "company_id", "announcement_date", "window_days", "end_date", "overlapping")
+    return counted.groupBy("company_id", "announcement_date", "window_days").agg(
+        F.max("end_date").alias("end_date"), (F.max("begun") - F.max("over") - 1).alias("overlapping"))
 
 
 def window_inputs_digest(events: DataFrame, prices: DataFrame, benchmarks: DataFrame,

@@ -53,7 +53,7 @@ def test_no_hash_table_of_all_price_ids(spark, sf0001, name):
     assert "Aggregate(keys=[id#" not in plan_text(getattr(jobs, name)(spark, sf0001))
 
 
-@pytest.mark.parametrize("name", ["stock_return", "event_window_inputs_digest"])
+@pytest.mark.parametrize("name", ["stock_return", "event_window_inputs_digest", "announcement_overlaps"])
 def test_price_rows_are_read_and_dealt_out_once(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     assert len(re.findall(r"FileScan [^\n]*price_history\.parquet", text)) == 1
