@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviscope.llm.passages import fingerprints, later_runs, repeated_prints, seeded_passages, without_passages
+from reviscope.llm.passages import (fingerprints, later_runs, read_words, repeated_prints, seeded_passages,
+                                    without_passages)
 from reviscope.llm.shared import read_table, stored, utf8, with_key
 
 
@@ -46,7 +47,8 @@ def runs(words: list[int], least: int) -> Iterator[tuple[int, int]]:
 
 def winnow(hashes: np.ndarray, words: list[int], least: int) -> list[int]:
     """Places of the lines with the least hash of each run; of equal ones the last."""
-    return sorted({max(range(a, b), key=lambda i: (-int(hashes[i]), i)) for a, b in runs(words, least)})
+    order = [(-h, i) for i, h in enumerate(hashes.tolist())]
+    return sorted({max(order[a:b])[1] for a, b in runs(words, least)})
 
 
 def hash_lines(docs: DataFrame, key: str, text_col: str, least: int) -> DataFrame:
@@ -63,11 +65,13 @@ def hash_lines(docs: DataFrame, key: str, text_col: str, least: int) -> DataFram
         for batch in batches:
             rows = []
             for text in utf8(batch.column(1)):
-                lines = [(i, n, line) for i, line in enumerate(text.split(b"\n")) if (n := len(line.split()))]
+                found = read_words(text)
+                counts = np.bincount(found.lines).tolist()
+                lines = [(i, n, line) for i, (n, line) in enumerate(zip(counts, text.split(b"\n"))) if n]
                 hashes = np.array([xxh64_intdigest(line.strip()) for _, _, line in lines], np.uint64).view(np.int64)
                 words = [n for _, n, _ in lines]
                 rows.append((hashes, [i for i, _, _ in lines], words, hashes[winnow(hashes, words, least)],
-                             *fingerprints(text, least)))
+                             *fingerprints(found, least)))
             columns = [pa.array(c, pa.list_(pa.int64())) for c in (zip(*rows) if rows else [()] * 7)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
 
@@ -105,12 +109,13 @@ def find_repeats(docs: DataFrame, key: str, text_col: str, least: int) -> DataFr
     """
     lines = stored(hash_lines(docs, key, text_col, least), "lines")
     seeds = repeated_prints(lines.select(key, F.explode("prints").alias("print")), key)
-    found = stored(runs_around(lines.join(seeds, key), key, least), "runs")
-    repeats = stored(later_runs(found, key), "repeats")
-    prints = lines.select(key, F.explode(F.arrays_zip("word_prints", "from", "to")).alias("p")).join(repeats, key, "left")
-    left = prints.filter(F.col("repeats").isNull() | ~F.exists(
-        "repeats", lambda r: (r["first"] <= F.col("p.to")) & (r["last"] >= F.col("p.from"))))
-    return repeats.join(repeated_prints(left.select(key, F.col("p.word_prints").alias("print")), key), key, "full")
+    repeats = stored(later_runs(runs_around(lines.join(seeds, key), key, least), key), "repeats")
+    prints = F.arrays_zip("word_prints", "from", "to")
+    outside = F.filter(prints, lambda p: ~F.exists(
+        "repeats", lambda r: (r["first"] <= p["to"]) & (r["last"] >= p["from"])))["word_prints"]
+    left = lines.select(key, "word_prints", "from", "to").join(repeats, key, "left").select(
+        key, F.explode(F.when(F.col("repeats").isNull(), F.col("word_prints")).otherwise(outside)).alias("print"))
+    return repeats.join(repeated_prints(left, key), key, "full")
 
 
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50,
@@ -126,25 +131,30 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     if removed_col in docs.columns:
         raise ValueError(f"the documents already have a column {removed_col}")
     keyed, key = with_key(docs, id_col, text_col)
-    repeats, seeds, gaps = (f"{key} {name}" for name in ("repeats", "seeds", "gaps"))
-    found = find_repeats(keyed.select(key, text_col), key, text_col, least)
-    joined = keyed.join(found.withColumnsRenamed({"repeats": repeats, "seeds": seeds}), key, "left")
-    removed = F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform(
-        repeats, lambda r: F.sequence(r["first"], r["last"]))))), F.expr("CAST(array() AS array<bigint>)"))
-    cut = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.exists(
-        repeats, lambda r: i.between(r["first"], r["last"]))), "\n")
-    whole = stored(joined.withColumns({removed_col: removed, text_col: F.when(
-        F.col(repeats).isNull(), F.col(text_col)).otherwise(cut)}).drop(repeats), "without-lines")
-
-    # Of the lines left, these follow deleted ones.
-    seeded = whole.filter(F.col(seeds).isNotNull()).withColumn(gaps, F.transform(removed_col, lambda line, i: line - i))
-    later = later_runs(stored(seeded_passages(seeded, key, text_col, gaps, seeds, least), "passages"), key)
-    rest = seeded.join(later.withColumnRenamed("repeats", repeats), key, "left").withColumn(
-        repeats, without_passages(F.col(text_col), F.col(gaps), F.col(repeats)))
-    rest = rest.withColumns({text_col: F.col(repeats)["text"], removed_col: F.array_sort(
-        F.array_union(removed_col, F.col(repeats)["lines"]))})
-    columns = [*docs.columns, removed_col]
-    return whole.filter(F.col(seeds).isNull()).select(columns).unionByName(rest.select(columns))
+    repeats, seeds, gaps, passages = (f"{key} {name}" for name in ("repeats", "seeds", "gaps", "passages"))
+    found = stored(find_repeats(keyed.select(key, text_col), key, text_col, least), "found")
+    found = found.withColumnsRenamed({"repeats": repeats, "seeds": seeds})
+
+    def without_lines(found: DataFrame, how: str) -> DataFrame:
+        """``docs`` without repeated lines; of the lines left, ``gaps`` are those that follow deleted ones."""
+        removed = F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform(
+            repeats, lambda r: F.sequence(r["first"], r["last"]))))), F.expr("CAST(array() AS array<bigint>)"))
+        cut = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.exists(
+            repeats, lambda r: i.between(r["first"], r["last"]))), "\n")
+        return keyed.join(found, key, how).withColumns({removed_col: removed, text_col: F.when(
+            F.col(repeats).isNull(), F.col(text_col)).otherwise(cut)}).withColumn(
+            gaps, F.transform(removed_col, lambda line, i: line - i))
+
+    seeded = without_lines(found.filter(F.col(seeds).isNotNull()), "inner")
+    later = later_runs(seeded_passages(seeded, key, text_col, gaps, seeds, least), key)
+    left = without_lines(found.join(later.withColumnRenamed("repeats", passages), key, "left"), "left")
+    # Only texts with repeated passages are sent to be cut.
+    text = F.when(F.col(passages).isNotNull(), F.col(text_col))
+    left = left.withColumn(passages, without_passages(text, F.col(gaps), F.col(passages))).withColumns({
+        text_col: F.coalesce(F.col(passages)["text"], F.col(text_col)),
+        removed_col: F.array_sort(F.array_union(removed_col, F.col(passages)["lines"]))})
+    # With the id taken from the key, a table of ids and texts is shuffled once for both uses.
+    return left.withColumn(id_col, F.col(key)["id"]).select(*docs.columns, removed_col)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

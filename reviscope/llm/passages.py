@@ -8,11 +8,12 @@ fingerprint have their passages compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,10 +27,18 @@ VALUES = np.random.default_rng(0).integers(1, 2 ** 64, 256, np.uint64)
 VALUES[list(b" \t\n\r\v\f")] = 0
 
 
+@lru_cache
+def first_powers(base: int) -> np.ndarray:
+    """Enough powers for most texts."""
+    return np.multiply.accumulate(np.array([1] + [base] * (2 ** 16 - 1), np.uint64))
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """1, base, base ** 2 and so on, ``n`` in all, modulo 2 ** 64."""
+    if n <= 2 ** 16:
+        return first_powers(base)[:n]
     factors = np.full(n, base, np.uint64)
-    factors[:1] = 1
+    factors[0] = 1
     return np.multiply.accumulate(factors)
 
 
@@ -45,6 +54,16 @@ def hash_sequences(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed((sums[size:] - sums[:-size]) * powers(BACK, max(len(sums) - size, 0)))
 
 
+def sliding_least(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of each ``size`` neighbours, from those of half as many and so on."""
+    held = 1
+    while held < size:
+        step = min(held, size - held)
+        values = np.minimum(values[:-step], values[step:])
+        held += step
+    return values
+
+
 class Words(NamedTuple):
     """The words of a text: first byte, byte after the last, line, and hash of each."""
 
@@ -56,17 +75,19 @@ class Words(NamedTuple):
 
 def read_words(text: bytes) -> Words:
     data = np.frombuffer(text, np.uint8)
+    sums = VALUES[data]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = VALUES[data] != 0
+    np.not_equal(sums, 0, out=inside[1:-1])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return Words(starts, ends, starts, starts.astype(np.uint64))
-    lengths = ends - starts
-    at = np.cumsum(lengths) - lengths
-    letters = data[inside[1:-1]]
-    place = np.arange(len(letters)) - np.repeat(at, lengths)
-    hashes = np.add.reduceat(VALUES[letters] * powers(STEP, lengths.max())[place], at)
+    # White space adds nothing, so a word's sum is what is added from the end of the one before.
+    sums *= powers(STEP, len(data))
+    np.cumsum(sums, out=sums)
+    hashes = sums[ends - 1]
+    hashes[1:] -= hashes[:-1].copy()
+    hashes *= powers(BACK, len(data))[starts]
     return Words(starts, ends, np.searchsorted(np.flatnonzero(data == 10), starts), mixed(hashes))
 
 
@@ -75,14 +96,17 @@ def print_size(least: int) -> int:
     return least // 4 + 1
 
 
-def fingerprints(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def fingerprints(words: Words, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first line and last line of each fingerprint of a text."""
-    words, size = read_words(text), print_size(least)
+    size = print_size(least)
     if len(words.starts) < least:
         return (words.starts[:0],) * 3
     short = hash_sequences(words.hashes, size)
-    windows = np.lib.stride_tricks.sliding_window_view(short, least - size + 1)
-    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    held = least - size + 1
+    chosen = np.zeros(len(short) + held - 1, np.uint64)
+    chosen[held - 1:len(short)] = sliding_least(short, held)
+    # A sequence is a fingerprint if it is the least of any passage around it, so of the greatest of these.
+    at = np.flatnonzero(short == ~sliding_least(~chosen, held))
     return short[at].view(np.int64), words.lines[at], words.lines[at + size - 1]
 
 
@@ -95,16 +119,16 @@ def passages(text: bytes, gaps: np.ndarray, seeds: np.ndarray, least: int) -> tu
     n = len(words.starts) - least + 1
     if n < 1:
         return (words.starts[:0],) * 3
-    windows = np.lib.stride_tricks.sliding_window_view(hash_sequences(words.hashes, size), least - size + 1)
+    prints = sliding_least(hash_sequences(words.hashes, size), least - size + 1)
     part = np.searchsorted(gaps, words.lines, "right")
-    at = np.flatnonzero(np.isin(windows.min(axis=1).view(np.int64), seeds) & (part[least - 1:] == part[:n]))
+    at = np.flatnonzero(np.isin(prints.view(np.int64), seeds) & (part[least - 1:] == part[:n]))
     return hash_sequences(words.hashes, least)[at].view(np.int64), words.starts[at], words.ends[at + least - 1] - 1
 
 
 def repeated_prints(prints: DataFrame, key: str) -> DataFrame:
     """For each key ``seeds``, those of its values of ``print`` that occur more than once in all."""
-    often = prints.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1").select("print")
-    return prints.join(often, "print").groupBy(key).agg(F.collect_set("print").alias("seeds"))
+    counted = prints.withColumn("n", F.count("*").over(Window.partitionBy("print")))
+    return counted.filter("n > 1").groupBy(key).agg(F.collect_set("print").alias("seeds"))
 
 
 def later_runs(found: DataFrame, key: str) -> DataFrame:
@@ -112,11 +136,10 @@ def later_runs(found: DataFrame, key: str) -> DataFrame:
 
     Earlier is what has the smaller key, or comes first in the same text.
     """
-    origin = found.groupBy("run").agg(F.min(F.struct(key, "first", "last")).alias("origin"), F.count("*").alias("n"))
-    later = found.join(origin.filter("n > 1"), "run")
-    here = F.col(f"origin.{key}") == F.col(key)
+    so_far = Window.partitionBy("run").orderBy(key, "first", "last").rowsBetween(Window.unboundedPreceding, 0)
+    later = found.withColumns({"origin": F.first(key).over(so_far), "reach": F.first("last").over(so_far)})
     # Where a run overlaps its own first occurrence, only what lies beyond that is a repeat.
-    first = F.when(here, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first"))
+    first = F.when(F.col("origin") == F.col(key), F.greatest("first", F.col("reach") + 1)).otherwise(F.col("first"))
     return (later.select(key, first.alias("first"), "last").filter("first <= last")
             .groupBy(key).agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("repeats")))
 
@@ -125,13 +148,21 @@ def seeded_passages(docs: DataFrame, key: str, text_col: str, gaps_col: str, see
     """The passages around the fingerprints in ``seeds_col``, a row each."""
     schema = T.StructType([docs.schema[key], *[T.StructField(n, T.LongType()) for n in ("run", "first", "last")]])
 
+    def rows(owners: pa.Array, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+        return pa.RecordBatch.from_arrays([owners.take(pa.array(owner)), *(
+            pa.array(np.concatenate(f), pa.int64()) for f in zip(*found))], names=schema.names)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found, held = [], 0
             for i, text in enumerate(utf8(batch.column(1))):
                 gaps, seeds = (batch.column(k)[i].values.to_numpy(zero_copy_only=False) for k in (2, 3))
-                found = passages(text, gaps, seeds, least)
-                owner = batch.column(0).take(pa.array(np.full(len(found[0]), i)))
-                yield pa.RecordBatch.from_arrays([owner, *(pa.array(f, pa.int64()) for f in found)], names=schema.names)
+                found.append(passages(text, gaps, seeds, least))
+                held += len(found[-1][0])
+                if held > 50_000 or i == batch.num_rows - 1:
+                    yield rows(batch.column(0).slice(i + 1 - len(found)), found)
+                    found, held = [], 0
 
     return docs.select(key, text_col, gaps_col, seeds_col).mapInArrow(find, schema)
 
@@ -173,4 +204,5 @@ def without_passages(text: Column, gaps: Column, repeats: Column) -> Column:
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(lines, pa.list_(pa.int64()))],
                                           names=["text", "lines"])
 
-    return cut(text, gaps, repeats)
+    # Called non-deterministic, it runs once for each text, and later filters on its results come after it.
+    return cut.asNondeterministic()(text, gaps, repeats)

@@ -77,6 +77,16 @@ def test_passages_end_at_deleted_lines(spark):
         (long, []), (f"{a}\n{b}", [1]), (rows[2][1], []), (f"\nx {b} y\nz {c}", [0, 3])]
 
 
+def test_texts_are_not_stored_between_steps(spark, monkeypatch):
+    """Made-up texts: what is written while searching holds hashes and places, not another copy of the texts."""
+    tables, stored = [], line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda df, name: tables.append(df.columns) or stored(df, name))
+    shared = " ".join(f"p{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"a {shared}"), (2, f"b {shared} c")], "doc_id long, text string")
+    assert sorted(r.text for r in line_dedup.drop_repeats(docs, least=10).collect()) == [f"a {shared}", "b c"]
+    assert tables and not any("text" in columns for columns in tables)
+
+
 def test_known_passages_of_the_documents_go(spark, sf001):
     """Pairs of documents that share 54 to 59 words within lines."""
     docs = spark.read.parquet(f"{sf001}/documents.parquet").filter("doc_id IN (39, 900, 471, 654, 85, 676)")
